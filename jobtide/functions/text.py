@@ -1,0 +1,12 @@
+"""Whitespace handling for extracted text."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def strip(c: Column) -> Column:
+    """Remove leading and trailing Unicode white space, new lines included
+    (trim only removes spaces)."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
