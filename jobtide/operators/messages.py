@@ -38,13 +38,21 @@ def decode_messages(topic: DataFrame) -> DataFrame:
 
 
 def _parse(decoded: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame:
+    # The parse runs inside a one-element generator. Filters on the parsed
+    # fields (such as reject reasons) cannot be pushed below a generator, so
+    # the optimizer does not copy from_json into every predicate that uses
+    # a field, and each record is parsed once.
     parsed = decoded.select(
         *keep,
         F.col("value"),
-        F.from_json(
-            "value",
-            T.StructType(schema.fields + [T.StructField(_CORRUPT, T.StringType())]),
-            JSON_OPTIONS,
+        F.explode(
+            F.array(
+                F.from_json(
+                    "value",
+                    T.StructType(schema.fields + [T.StructField(_CORRUPT, T.StringType())]),
+                    JSON_OPTIONS,
+                )
+            )
         ).alias("_p"),
     )
     p = F.col("_p")

@@ -19,10 +19,12 @@ DEFAULT_REPORT_DAY = dt.date(2023, 5, 22)
 
 
 def exact_mean(c: Column) -> Column:
-    """Mean of the non-null values of a double column, null if none. Summing
-    decimals keeps the sum independent of partitioning."""
-    total = F.sum(c.cast("decimal(38,12)"))
-    return (total / F.count(c)).cast("double")
+    """Mean of the non-null values of a double column, null if none. The sum
+    is exact (decimal), so it does not depend on how rows are spread over
+    partitions; one division by the count then rounds once."""
+    total = F.sum(c.cast("decimal(38,12)")).cast("double")
+    n = F.count(c)
+    return F.when(n > 0, total / n)
 
 
 def daily_metrics(jobs: DataFrame) -> DataFrame:
