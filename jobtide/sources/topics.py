@@ -77,13 +77,20 @@ def mirror_topic(topic: DataFrame, path: str, slices: int = 1) -> list[str]:
     return [write_slice(part, path, k) for k, part in enumerate(time_slices(topic, slices))]
 
 
-def topic_records(messages: DataFrame, topic_by_type: dict[str, str], type_column: str = "record_type", text_column: str = "value") -> DataFrame:
+def topic_records(
+    messages: DataFrame,
+    topic_by_type: dict[str, str],
+    type_column: str = "record_type",
+    text_column: str = "value",
+    keep: list[str] | None = None,
+) -> DataFrame:
     """Records ready for a topic: the topic chosen by record type, no key,
-    and the message text as UTF-8 bytes."""
+    and the message text as UTF-8 bytes. keep names columns to carry."""
     topic = F.lit(None).cast("string")
     for record_type, name in topic_by_type.items():
         topic = F.when(F.col(type_column) == F.lit(record_type), F.lit(name)).otherwise(topic)
     return messages.select(
+        *(keep or []),
         topic.alias("topic"),
         F.lit(None).cast("binary").alias("key"),
         F.encode(F.col(text_column), "UTF-8").alias("value"),
