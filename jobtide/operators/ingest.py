@@ -16,6 +16,7 @@ from jobtide.operators.staging import (
     staged_jobs_from_decoded,
     staged_searches_from_decoded,
     type_jobs,
+    format_descriptions,
     type_searches,
     with_scrape_date,
     with_search_date,
@@ -46,10 +47,20 @@ def prepare_searches(decoded: DataFrame, order: list[str] = TOPIC_ORDER) -> Data
 def job_candidates(prepared: DataFrame, order: list[str] = TOPIC_ORDER) -> DataFrame:
     """One typed row per canonical job_id of a loadable record: the first
     delivered one. Partitioned on job_id by the aggregate."""
-    typed = with_scrape_date(type_jobs(prepared.where(F.size("reasons") == 0), keep=list(order)))
+    typed = with_scrape_date(type_jobs(prepared.where(F.size("reasons") == 0), keep=list(order), format_description=False))
     return first_delivered(typed, "job_id", list(order), JOB_COLUMNS)
 
 
+def finish_jobs(rows: DataFrame) -> DataFrame:
+    """Candidate job rows as curated rows: the description becomes its
+    array literal. Done after the anti-join, for inserted rows only."""
+    return format_descriptions(rows)
+
+
+def finish_searches(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def search_candidates(prepared: DataFrame, order: list[str] = TOPIC_ORDER) -> DataFrame:
     typed = with_search_date(type_searches(prepared.where(F.size("reasons") == 0), keep=list(order)))
     return first_delivered(typed, "search_id", list(order), SEARCH_COLUMNS)

@@ -55,10 +55,10 @@ def insert_if_absent(candidates: DataFrame, present: DataFrame, key: str, broadc
     return candidates.join(right, key, "left_anti")
 
 
-def batch_is_small(batch_keys: DataFrame, key: str, max_keys: int = DEFAULT_BROADCAST_MAX_KEYS) -> bool:
-    """Whether a batch's distinct keys are few enough to broadcast. Counts at
-    most max_keys + 1 keys, so the check stops early on a large batch."""
-    return batch_keys.select(key).distinct().limit(max_keys + 1).count() <= max_keys
+def batch_is_small(batch: DataFrame, max_keys: int = DEFAULT_BROADCAST_MAX_KEYS) -> bool:
+    """Whether a batch's keys are few enough to broadcast. The batch's row
+    count bounds its distinct keys, and on a cached batch it costs nothing."""
+    return batch.count() <= max_keys
 
 
 def purge_staging(staged: DataFrame, staged_key, curated: DataFrame, key: str) -> DataFrame:

@@ -101,11 +101,15 @@ def staged_searches_from_decoded(decoded: DataFrame, keep: list[str] | None = No
     return stage_searches(flat, keep=keep + ["is_object"])
 
 
-def type_jobs(staged: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def type_jobs(staged: DataFrame, keep: list[str] | None = None, format_description: bool = True) -> DataFrame:
     """Cast staged job columns to the curated types; a value that does not
     cast is null. job_posted_dt '' is null; description becomes its array
-    literal text."""
+    literal text (format_description=False keeps the array, so a load can
+    format only the rows it inserts)."""
     keep = keep or []
+    description = F.col("description_raw")
+    if format_description:
+        description = pg_array_literal(description)
     posted = F.col("job_posted_dt")
     return staged.select(
         *_cols(keep),
@@ -120,7 +124,7 @@ def type_jobs(staged: DataFrame, keep: list[str] | None = None) -> DataFrame:
         F.col("company"),
         F.col("job_location"),
         decimal_text_to_double(F.col("scrape_time")).alias("scrape_time"),
-        pg_array_literal(F.col("description_raw")).alias("description_raw"),
+        description.alias("description_raw"),
         F.col("seniority_level"),
         F.col("employment_type"),
         F.col("job_function"),
@@ -150,3 +154,9 @@ def with_scrape_date(typed: DataFrame) -> DataFrame:
 
 def with_search_date(typed: DataFrame) -> DataFrame:
     return typed.withColumn("search_date", utc_day(F.col("search_dt")))
+
+
+def format_descriptions(typed: DataFrame) -> DataFrame:
+    """Typed job rows whose description_raw is still an array, with it as
+    its array literal text."""
+    return typed.withColumn("description_raw", pg_array_literal(F.col("description_raw")))

@@ -14,16 +14,23 @@ from jobtide.functions.times import parse_iso_instant
 from jobtide.schemas import JOB_TEXT_LIMITS, SEARCH_TEXT_LIMITS
 
 
-def _invalid(name: str, staged: Column, typed: Column) -> Column:
-    return F.when(staged.isNotNull() & typed.isNull(), F.lit(f"invalid:{name}"))
+def _invalid(name: str, staged: Column, typed: Column) -> tuple[str, Column]:
+    label = f"invalid:{name}"
+    return label, F.when(staged.isNotNull() & typed.isNull(), F.lit(label))
 
 
-def _too_long(limits: dict[str, int]) -> list[Column]:
-    return [F.when(F.length(F.col(c)) > n, F.lit(f"too_long:{c}")) for c, n in limits.items()]
+def _too_long(limits: dict[str, int]) -> list[tuple[str, Column]]:
+    return [(f"too_long:{c}", F.when(F.length(F.col(c)) > n, F.lit(f"too_long:{c}"))) for c, n in limits.items()]
 
 
-def _reasons(is_object: str, checks: list[Column]) -> Column:
-    found = F.array_sort(F.array_compact(F.array(*checks)))
+def _reasons(is_object: str, checks: list[tuple[str, Column]]) -> Column:
+    """The labels of the checks that fire, in ascending order. The labels
+    are fixed, so they are ordered here once; concat_ws drops the checks
+    that did not fire. No lambda function is involved, so the expression
+    stays inside generated code."""
+    ordered = [check for _, check in sorted(checks, key=lambda c: c[0])]
+    joined = F.concat_ws(",", *ordered)
+    found = F.when(joined == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(joined, ","))
     return F.when(F.col(is_object), found).otherwise(F.array(F.lit("not_object")))
 
 
@@ -31,14 +38,17 @@ def job_reasons(is_object: str = "is_object") -> Column:
     """Sorted reasons for a staged job row (columns of the staging layout)."""
     posted = F.col("job_posted_dt")
     checks = [
-        F.when(F.col("job_id").isNull(), F.lit("missing:job_id")),
+        ("missing:job_id", F.when(F.col("job_id").isNull(), F.lit("missing:job_id"))),
         _invalid("job_id", F.col("job_id"), canonical_uuid(F.col("job_id"))),
         _invalid("search_id", F.col("search_id"), canonical_uuid(F.col("search_id"))),
         _invalid("page_number", F.col("page_number"), long_to_int(F.col("page_number"))),
         _invalid("scrape_dt", F.col("scrape_dt"), parse_iso_instant(F.col("scrape_dt"))),
-        F.when(
-            posted.isNotNull() & (posted != F.lit("")) & parse_iso_instant(posted).isNull(),
-            F.lit("invalid:job_posted_dt"),
+        (
+            "invalid:job_posted_dt",
+            F.when(
+                posted.isNotNull() & (posted != F.lit("")) & parse_iso_instant(posted).isNull(),
+                F.lit("invalid:job_posted_dt"),
+            ),
         ),
         _invalid("scrape_time", F.col("scrape_time"), decimal_text_to_double(F.col("scrape_time"))),
         *_too_long(JOB_TEXT_LIMITS),
@@ -49,7 +59,7 @@ def job_reasons(is_object: str = "is_object") -> Column:
 def search_reasons(is_object: str = "is_object") -> Column:
     """Sorted reasons for a staged search row."""
     checks = [
-        F.when(F.col("search_id").isNull(), F.lit("missing:search_id")),
+        ("missing:search_id", F.when(F.col("search_id").isNull(), F.lit("missing:search_id"))),
         _invalid("search_id", F.col("search_id"), canonical_uuid(F.col("search_id"))),
         _invalid("search_dt", F.col("search_dt"), parse_iso_instant(F.col("search_dt"))),
         _invalid("geo_id", F.col("geo_id"), integer_text(F.col("geo_id"), "int")),

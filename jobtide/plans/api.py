@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.operators import envelope
-from jobtide.operators.ingest import job_candidates, new_rows, prepare_jobs
+from jobtide.operators.ingest import finish_jobs, job_candidates, new_rows, prepare_jobs
 from jobtide.operators.load import curated_keys
 from jobtide.operators.messages import utf8_text
 from jobtide.schemas import CURATED_JOBS_SCHEMA
@@ -100,5 +100,5 @@ def api_to_curated_jobs(spark: SparkSession, tables: str, job_topic: str = JOB_T
     path = f"{run}/jobs"
     ensure_table(spark, path, CURATED_JOBS_SCHEMA, "scrape_date")
     present = curated_keys(read_table(spark, tables, "loaded_jobs"), "job_id")
-    new_rows(candidates, present, "job_id").write.mode("append").partitionBy("scrape_date").parquet(path)
+    finish_jobs(new_rows(candidates, present, "job_id")).write.mode("append").partitionBy("scrape_date").parquet(path)
     return read_curated(spark, path, CURATED_JOBS_SCHEMA)
