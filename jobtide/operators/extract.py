@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobtide.operators.html import parse
+from jobtide.operators.parallelism import spread
 
 CARD_CLASS = "job-search-card"
 TITLE = ("h3", "base-search-card__title")
@@ -109,7 +110,7 @@ def extract_cards(pages: DataFrame, keep: list[str]) -> DataFrame:
     """One row per job card of each page: the keep columns of its page,
     then position, title, company, location and link. Pages without cards
     or without HTML give no rows."""
-    source = pages.select(*keep, "html")
+    source = spread(pages.select(*keep, "html"))
     schema = T.StructType([source.schema[c] for c in keep] + CARD_FIELDS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +137,7 @@ def extract_details(pages: DataFrame, keep: list[str], parts: tuple[str, ...] =
     """One row per posting page with the keep columns and the chosen parts:
     the posted date ('' when unknown), the description fragments and the
     criteria map. All parts come from one parse of the page."""
-    source = pages.select(*keep, "html")
+    source = spread(pages.select(*keep, "html"))
     fields = [f for f in DETAIL_FIELDS if f.name in parts]
     schema = T.StructType([source.schema[c] for c in keep] + fields)
     readers = {"job_date_posted": posted_date, "description": description_fragments, "criteria": criteria}

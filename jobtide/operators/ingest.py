@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from jobtide.functions.ids import canonical_uuid
 from jobtide.operators.load import existing_keys, first_delivered, insert_if_absent
 from jobtide.operators.messages import utf8_text
+from jobtide.operators.parallelism import spread
 from jobtide.operators.staging import (
     staged_jobs_from_decoded,
     staged_searches_from_decoded,
@@ -29,8 +30,9 @@ TOPIC_ORDER = ["timestamp", "partition", "offset"]
 
 
 def decoded_topic(topic: DataFrame, order: list[str] = TOPIC_ORDER) -> DataFrame:
-    """Topic records as text, keeping the delivery-order columns."""
-    return topic.select(*[F.col(c) for c in order], utf8_text(F.col("value")).alias("value"))
+    """Topic records as text, keeping the delivery-order columns, spread
+    over the cluster before they are parsed."""
+    return spread(topic.select(*[F.col(c) for c in order], utf8_text(F.col("value")).alias("value")))
 
 
 def prepare_jobs(decoded: DataFrame, epoch_id=None, order: list[str] = TOPIC_ORDER) -> DataFrame:

@@ -55,12 +55,6 @@ def insert_if_absent(candidates: DataFrame, present: DataFrame, key: str, broadc
     return candidates.join(right, key, "left_anti")
 
 
-def batch_is_small(batch: DataFrame, max_keys: int = DEFAULT_BROADCAST_MAX_KEYS) -> bool:
-    """Whether a batch's keys are few enough to broadcast. The batch's row
-    count bounds its distinct keys, and on a cached batch it costs nothing."""
-    return batch.count() <= max_keys
-
-
 def purge_staging(staged: DataFrame, staged_key, curated: DataFrame, key: str) -> DataFrame:
     """Staged rows that stay after a load: those whose canonical key is null
     or not curated. staged_key is the canonical key expression of a staged
@@ -68,3 +62,21 @@ def purge_staging(staged: DataFrame, staged_key, curated: DataFrame, key: str) -
     tagged = staged.withColumn("_key", staged_key)
     kept = tagged.join(curated.select(F.col(key).alias("_key")).distinct(), "_key", "left_anti")
     return kept.drop("_key")
+
+
+# Target rows per file when appending to a day-partitioned table.
+ROWS_PER_FILE = 1_000_000
+
+
+def append_by_day(rows: DataFrame, path: str, day_column: str, key: str, expected_rows: int | None = None) -> None:
+    """Append rows to a table partitioned by day. Rows are grouped by day
+    and a hash bucket of the key, so each day gets about one file per
+    ROWS_PER_FILE rows instead of one per task, and a day holding most of
+    the rows is still written by several tasks."""
+    if expected_rows is None:
+        rows.write.mode("append").partitionBy(day_column).parquet(path)
+        return
+    buckets = max(1, -(-expected_rows // ROWS_PER_FILE))
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
+    spread_rows = rows.repartition(buckets * 8, F.col(day_column), bucket) if buckets > 1 else rows.repartition(F.col(day_column))
+    spread_rows.write.mode("append").partitionBy(day_column).parquet(path)

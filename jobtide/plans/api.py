@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from jobtide.operators import envelope
 from jobtide.operators.ingest import finish_jobs, job_candidates, new_rows, prepare_jobs
-from jobtide.operators.load import curated_keys
+from jobtide.operators.load import append_by_day, curated_keys
 from jobtide.operators.messages import utf8_text
 from jobtide.schemas import CURATED_JOBS_SCHEMA
 from jobtide.session import run_folder
@@ -100,5 +100,6 @@ def api_to_curated_jobs(spark: SparkSession, tables: str, job_topic: str = JOB_T
     path = f"{run}/jobs"
     ensure_table(spark, path, CURATED_JOBS_SCHEMA, "scrape_date")
     present = curated_keys(read_table(spark, tables, "loaded_jobs"), "job_id")
-    finish_jobs(new_rows(candidates, present, "job_id")).write.mode("append").partitionBy("scrape_date").parquet(path)
+    bound = _requests(spark, tables).count()
+    append_by_day(finish_jobs(new_rows(candidates, present, "job_id")), path, "scrape_date", "job_id", bound)
     return read_curated(spark, path, CURATED_JOBS_SCHEMA)

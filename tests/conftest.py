@@ -1,19 +1,11 @@
-import math
 import os
+import sys
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = [
-    "job_messages", "search_messages", "api_requests", "search_runs",
-    "result_pages", "detail_pages", "loaded_jobs", "loaded_searches",
-]
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
 @pytest.fixture(scope="session")
@@ -29,40 +21,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="jobtide-test-", dir="/tmp"))
     yield session
-
-
-@pytest.fixture(scope="session")
-def sf001():
-    return data_dir("sf0.01")
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    return v
-
-
-def duckdb_rows(folder: str, sql: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchall()
-
-
-def spark_rows(df):
-    return [tuple(r) for r in df.collect()]
-
-
-def same_multiset(left, right) -> bool:
-    a = sorted((tuple(_norm(x) for x in r) for r in left), key=repr)
-    b = sorted((tuple(_norm(x) for x in r) for r in right), key=repr)
-    return a == b

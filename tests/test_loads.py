@@ -2,7 +2,7 @@ import datetime as dt
 
 import pytest
 from brute_force import job_load
-from conftest import data_dir
+from helpers import data_dir
 
 from jobtide.plans import api, loads, streams
 

@@ -231,3 +231,18 @@ def test_contract_reasons(spark):
     assert got[0] == []
     assert got[1] == ["missing:OnSiteRemote", "missing:SearchId", "not_integer:GeoId", "not_text:SearchUrl"]
     assert got[2] == ["not_object"]
+
+
+def test_archive_day_needs_a_whole_object(spark):
+    from jobtide.sources.archive import archive_rows
+
+    values = [
+        '{"scrape_dt": "2025-03-03T23:30:00-02:00"}',
+        '{"scrape_dt": "2025-03-03T10:00:00+00:00", "title": "cut',
+        '[{"scrape_dt": "2025-03-03T10:00:00+00:00"}]',
+        '{"scrape_dt": "2025-03-03T10:00:00"}',
+        '{"scrape_dt": 5}',
+    ]
+    rows = archive_rows(_topic(spark, values), "job", "scrape_dt").orderBy("offset").collect()
+    assert [r["day"] for r in rows] == [dt.date(2025, 3, 4), None, None, None, None]
+    assert rows[0]["json"] == values[0] and rows[0]["file_stamp"] == "2025-01-01_00-00-00"

@@ -1,7 +1,7 @@
 import datetime as dt
 
 import pytest
-from conftest import data_dir, duckdb_rows, same_multiset, spark_rows
+from helpers import data_dir, duckdb_rows, same_multiset, spark_rows
 
 from jobtide.operators import reports as ops
 from jobtide.plans import reports
