@@ -23,6 +23,71 @@ SEARCH_TOPIC = "postings.searches.v1"
 REQUEST_ORDER = ["received_at", "request_id"]
 
 
+# DuckDB statements of what the envelope and contract queries return.
+_UNWRAPPED = """
+SELECT request_id, route, received_at,
+       CASE WHEN NOT coalesce(json_valid(body), false) OR json_type(body) <> 'OBJECT' THEN 'invalid_body'
+            WHEN json_type(body, '$.Message') IS NULL THEN 'missing_message'
+            WHEN json_type(body, '$.Message') <> 'VARCHAR' THEN 'message_not_string'
+       END AS reason,
+       body
+FROM api_requests
+"""
+
+UNWRAP_ENVELOPE_SQL = f"""
+SELECT request_id, reason IS NULL AS ok,
+       CASE WHEN reason IS NULL THEN json_extract_string(body, '$.Message') END AS message,
+       reason
+FROM ({_UNWRAPPED}) AS u
+"""
+
+ACCEPTED_SQL = f"""
+SELECT request_id, route AS record_type, json_extract_string(body, '$.Message') AS value
+FROM ({_UNWRAPPED}) AS u
+WHERE reason IS NULL AND route IN ('job', 'search')
+"""
+
+API_INGEST_SQL = ACCEPTED_SQL
+
+ROUTE_TO_TOPICS_SQL = f"""
+SELECT request_id,
+       CASE record_type WHEN 'job' THEN '{JOB_TOPIC}' ELSE '{SEARCH_TOPIC}' END AS topic,
+       CAST(NULL AS BLOB) AS key,
+       encode(value) AS value
+FROM ({ACCEPTED_SQL}) AS a
+"""
+
+
+def _contract_sql(route: str, required: list[str], integers: list[str]) -> str:
+    checks = []
+    for name in required:
+        kind = f"json_type(message, '$.{name}')"
+        if name in integers:
+            bad = (
+                f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT') OR ({kind} = 'VARCHAR' AND "
+                f"regexp_full_match(json_extract_string(message, '$.{name}'), '[+-]?[0-9]+')) THEN NULL "
+                f"ELSE 'not_integer:{name}' END"
+            )
+        else:
+            bad = f"CASE WHEN {kind} IN ('OBJECT', 'ARRAY') THEN 'not_text:{name}' END"
+        checks.append(f"CASE WHEN {kind} IS NULL OR {kind} = 'NULL' THEN 'missing:{name}' ELSE {bad} END")
+    found = f"list_sort(list_filter([{', '.join(checks)}], lambda x: x IS NOT NULL))"
+    return f"""
+SELECT request_id, len(reasons) = 0 AS ok, reasons
+FROM (
+  SELECT request_id,
+         CASE WHEN coalesce(json_valid(message), false) AND json_type(message) = 'OBJECT' THEN {found}
+              ELSE ['not_object'] END AS reasons
+  FROM (SELECT request_id, json_extract_string(body, '$.Message') AS message
+        FROM ({_UNWRAPPED}) AS u WHERE reason IS NULL AND route = '{route}') AS m
+) AS r
+"""
+
+
+CHECK_JOB_CONTRACT_SQL = _contract_sql("job", envelope.JOB_CONTRACT, envelope.JOB_CONTRACT_INTEGERS)
+CHECK_SEARCH_CONTRACT_SQL = _contract_sql("search", envelope.SEARCH_CONTRACT, envelope.SEARCH_CONTRACT_INTEGERS)
+
+
 def _requests(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "api_requests")
 

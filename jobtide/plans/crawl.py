@@ -29,6 +29,38 @@ SEARCH_TOPIC = "postings.searches.v1"
 CRITERIA_KEYS = ["seniority_level", "employment_type", "job_function", "industries"]
 
 
+# DuckDB statements of what the URL and stamp queries return.
+BUILD_SEARCH_URLS_SQL = f"""
+SELECT search_id,
+       '{ops.SEARCH_BASE}' || concat_ws('&',
+           CASE WHEN keywords IS NOT NULL THEN 'keywords=' || url_encode(keywords) END,
+           CASE WHEN location IS NOT NULL THEN 'location=' || url_encode(location) END,
+           CASE WHEN geo_id IS NOT NULL THEN 'geoId=' || CAST(geo_id AS VARCHAR) END,
+           CASE WHEN posted_date_filter IS NOT NULL THEN 'f_TPR=' || url_encode(posted_date_filter) END,
+           CASE WHEN on_site_remote IS NOT NULL THEN 'f_WT=' || CAST(on_site_remote AS VARCHAR) END,
+           'trk={ops.SEARCH_TRK}', 'position=1', 'pageNum=0', 'start=') AS url
+FROM search_runs
+"""
+
+PAGE_REQUESTS_SQL = f"""
+SELECT u.search_id, CAST(p.page_number AS INTEGER) AS page_number, u.url || CAST(p.page_number AS VARCHAR) AS page_url
+FROM ({BUILD_SEARCH_URLS_SQL}) AS u,
+     (SELECT unnest(range(0, {ops.PAGES * ops.PAGE_SIZE}, {ops.PAGE_SIZE})) AS page_number) AS p
+"""
+
+STAMP_RECORDS_SQL = """
+SELECT link, fetch_start,
+       strftime(timezone('UTC', fetch_start), '%Y-%m-%dT%H:%M:%S')
+         || CASE WHEN epoch_us(fetch_start) % 1000000 <> 0
+                 THEN '.' || lpad(CAST(epoch_us(fetch_start) % 1000000 AS VARCHAR), 6, '0') ELSE '' END
+         || '+00:00' AS scrape_dt,
+       CASE WHEN fetch_end IS NOT NULL
+            THEN printf('%6.2f', CAST(epoch_us(fetch_end) - epoch_us(fetch_start) AS DOUBLE) / CAST(1000000 AS DOUBLE)) END AS scrape_time,
+       strftime(timezone('UTC', fetch_start), '%Y-%m-%d_%H-%M-%S') AS file_stamp
+FROM detail_pages
+"""
+
+
 def _runs(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "search_runs")
 
@@ -112,9 +144,9 @@ def job_rows(spark: SparkSession, tables: str) -> DataFrame:
     cards = attach_search(spark, tables)
     pages = read_table(spark, tables, "detail_pages")
     details = extract_details(pages, ["link", "fetch_start", "fetch_end"])
-    stamped = ops.stamp_records(pages.select("link", "fetch_start", "fetch_end")).select("link", "fetch_start", "scrape_time")
     joined = ops.attach_details(cards, details)
-    joined = joined.join(stamped.dropDuplicates(["link", "fetch_start"]), ["link", "fetch_start"], "left")
+    # The number the fetch's stamp writes, e.g. "  1.23" -> 1.23.
+    stamp = ops.fixed_width_seconds(ops.elapsed_seconds(F.col("fetch_start"), F.col("fetch_end")))
     return joined.select(
         "search_id",
         "page_number",
@@ -125,7 +157,7 @@ def job_rows(spark: SparkSession, tables: str) -> DataFrame:
         "location",
         "link",
         F.col("fetch_start").alias("scrape_dt"),
-        F.trim(F.col("scrape_time")).cast("double").alias("scrape_time"),
+        F.trim(stamp).cast("double").alias("scrape_time"),
         "job_date_posted",
         "criteria",
         "description",
