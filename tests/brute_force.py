@@ -13,7 +13,6 @@ UUID = re.compile(r"\{?([0-9a-fA-F]{8}-?[0-9a-fA-F]{4}-?[0-9a-fA-F]{4}-?[0-9a-fA
 ISO = re.compile(
     r"([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]+))?(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?"
 )
-ISO_ZONED = ISO.pattern[:-1]  # same, zone required
 
 
 def _reject_constant(name):
@@ -191,3 +190,68 @@ def job_load(folder: str):
         first.setdefault(row["job_id"], row)
     inserted = {k: v for k, v in first.items() if k not in loaded}
     return rejects, inserted
+
+
+PARAM_FIELDS = {"f_TPR": "posted_date_filter", "f_WT": "on_site_remote", "geoId": "geo_id", "keywords": "keywords", "location": "location"}
+SEARCH_LIMITS = {"search_url": 1000, "keywords": 500, "location": 255}
+
+
+def parse_search(value: bytes | None):
+    if value is None or value == b"":
+        return False, None
+    try:
+        obj = load_json(value.decode("utf-8", errors="replace"))
+    except ValueError:
+        return False, None
+    if not isinstance(obj, dict):
+        return False, None
+    params = obj.get("url_params")
+    params = params if isinstance(params, dict) else {}
+    staged = {"search_dt": _text(obj.get("search_dt")), "search_id": _text(obj.get("search_id")), "search_url": _text(obj.get("url"))}
+    staged.update({name: _text(params.get(member)) for member, name in PARAM_FIELDS.items()})
+    return True, staged
+
+
+def search_reasons(is_object, s):
+    if not is_object:
+        return ["not_object"]
+    r = []
+    if s["search_id"] is None:
+        r.append("missing:search_id")
+    elif canonical_uuid(s["search_id"]) is None:
+        r.append("invalid:search_id")
+    if s["search_dt"] is not None and parse_instant(s["search_dt"]) is None:
+        r.append("invalid:search_dt")
+    if s["geo_id"] is not None and integer_text(s["geo_id"], 32) is None:
+        r.append("invalid:geo_id")
+    if s["on_site_remote"] is not None and integer_text(s["on_site_remote"], 16) is None:
+        r.append("invalid:on_site_remote")
+    for c, n in SEARCH_LIMITS.items():
+        if s[c] is not None and len(s[c]) > n:
+            r.append(f"too_long:{c}")
+    return sorted(r)
+
+
+def search_load(folder: str):
+    topic = pq.read_table(f"{folder}/search_messages.parquet").to_pylist()
+    loaded = {r["search_id"] for r in pq.read_table(f"{folder}/loaded_searches.parquet", columns=["search_id"]).to_pylist()}
+    rejects, first = [], {}
+    for rec in sorted(topic, key=lambda r: (r["timestamp"], r["partition"], r["offset"])):
+        is_object, s = parse_search(rec["value"])
+        reasons = search_reasons(is_object, s)
+        if reasons:
+            rejects.append(((rec["partition"], rec["offset"]), tuple(reasons)))
+            continue
+        when = parse_instant(s["search_dt"])
+        row = {
+            "search_dt": when,
+            "search_id": canonical_uuid(s["search_id"]),
+            "search_url": s["search_url"],
+            "keywords": s["keywords"],
+            "search_location": s["location"],
+            "geo_id": integer_text(s["geo_id"], 32),
+            "on_site_remote": integer_text(s["on_site_remote"], 16),
+            "search_date": None if when is None else when.date(),
+        }
+        first.setdefault(row["search_id"], row)
+    return rejects, {k: v for k, v in first.items() if k not in loaded}

@@ -108,3 +108,15 @@ def test_api_load_uses_request_order(spark, case):
     rows = api.api_to_curated_jobs(spark, folder).collect()
     ids = [r["job_id"] for r in rows]
     assert len(ids) == len(set(ids))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_search_load_matches_brute_force(spark, scale):
+    from brute_force import search_load
+
+    folder = data_dir(scale)
+    rejects, inserted = search_load(folder)
+    got = {r["search_id"]: {k: _utc(v) for k, v in r.asDict().items()} for r in loads.insert_new_searches(spark, folder).collect()}
+    assert got == {k: {c: _utc(v) for c, v in row.items()} for k, row in inserted.items()}
+    got_rejects = sorted(((r["partition"], r["offset"]), tuple(r["reasons"])) for r in loads.search_constraint_rejects(spark, folder).collect())
+    assert got_rejects == sorted(rejects)
