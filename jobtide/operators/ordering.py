@@ -21,12 +21,15 @@ def with_rank(df: DataFrame, order: list[Column], name: str = "rank", partitions
     The range repartition has a fixed partition count (the session's shuffle
     partitions unless given), which adaptive execution keeps as it is, so
     partition ids mean the same in both branches."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sorted_rows = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sorted_rows = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        # Without exchange reuse the two branches could sample different
+        # range bounds; a reliable checkpoint fixes the partitions instead.
+        sorted_rows = sorted_rows.checkpoint()
+    sorted_rows = sorted_rows.withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_mid", F.monotonically_increasing_id()
     )
     # monotonically_increasing_id is (partition id << 33) + row index within the partition.
     sorted_rows = sorted_rows.withColumn("_idx", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
