@@ -140,3 +140,28 @@ def test_job_ids_are_stable(spark):
     first = df.select(crawl.job_id_for(F.col("s"), F.col("p"), F.col("q")).alias("id")).first()["id"]
     again = df.select(crawl.job_id_for(F.col("s"), F.col("p"), F.col("q")).alias("id")).first()["id"]
     assert first == again
+
+
+def test_published_messages_give_back_the_rows(spark):
+    import json
+
+    from helpers import data_dir
+
+    from jobtide.plans import crawl as plans
+
+    folder = data_dir("sf0.01")
+    published = {(r["record_type"], r["record_key"]): r for r in plans.crawl_publish(spark, folder).collect()}
+    jobs = {r["job_id"]: r for r in plans.job_rows(spark, folder).collect()}
+    searches = {r["search_id"]: r for r in plans.search_rows(spark, folder).collect()}
+    assert len(published) == len(jobs) + len(searches)
+    for (kind, key), row in published.items():
+        message = json.loads(json.loads(row["body"])["Message"])
+        assert json.loads(row["body"])["Message"] == row["message"]
+        if kind == "search":
+            assert message["url"] == searches[key]["url"] and message["url_params"] == searches[key]["url_params"]
+        else:
+            job = jobs[key]
+            assert message["page_number"] == job["page_number"] and message.get("link") == job["link"]
+            assert message.get("description") == job["description"]
+            if job["scrape_time"] is not None:
+                assert float(message["scrape_time"]) == job["scrape_time"]

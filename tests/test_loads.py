@@ -120,3 +120,34 @@ def test_search_load_matches_brute_force(spark, scale):
     assert got == {k: {c: _utc(v) for c, v in row.items()} for k, row in inserted.items()}
     got_rejects = sorted(((r["partition"], r["offset"]), tuple(r["reasons"])) for r in loads.search_constraint_rejects(spark, folder).collect())
     assert got_rejects == sorted(rejects)
+
+
+def test_load_does_not_depend_on_the_session_zone(spark):
+    folder = data_dir("odd")
+    _, inserted = job_load(folder)
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
+    try:
+        got = _rows(loads.insert_new_jobs(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == {k: {c: _utc(row[c]) for c in COMPARED} for k, row in inserted.items()}
+
+
+def test_a_failing_load_stops_the_other(spark):
+    from jobtide.session import run_folder
+    from jobtide.sources.tables import read_table
+    from jobtide.sources.topics import read_topic_files
+    from jobtide.streaming.ingest import JOB, SEARCH, LoadSpec, LoadTarget, run_loads
+
+    folder = data_dir("sf0.01")
+    run = run_folder(spark, "failing")
+    good = LoadSpec(read_topic_files(spark, f"{folder}/search_messages.parquet"), SEARCH,
+                    LoadTarget(f"{run}/s", f"{run}/sr", read_table(spark, folder, "loaded_searches")), f"{run}/cs",
+                    processing_time="1 second")
+    # The job load is pointed at a table of the wrong layout, so its first batch fails.
+    bad = LoadSpec(read_topic_files(spark, f"{folder}/search_messages.parquet"), JOB,
+                   LoadTarget(f"{run}/j", f"{run}/jr", read_table(spark, folder, "loaded_searches")), f"{run}/cj",
+                   processing_time="1 second")
+    with pytest.raises(Exception):
+        run_loads(spark, [good, bad])
+    assert not any(q.isActive for q in spark.streams.active)
