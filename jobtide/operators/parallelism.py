@@ -10,8 +10,11 @@ def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
     parallelism unless given). An input read from few files or a short
     micro-batch would otherwise parse on a few cores; a large input already
     has enough partitions and is left alone, with no shuffle."""
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     target = minimum or spark.sparkContext.defaultParallelism
+    # Meant for scans: asking a scan for its partitions runs no job.
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)

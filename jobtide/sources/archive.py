@@ -50,8 +50,18 @@ def archive_rows(topic: DataFrame, record_type: str, time_member: str) -> DataFr
     )
 
 
-def write_archive(rows: DataFrame, path: str) -> None:
-    """Append archive rows as JSON Lines under record_type=/day= folders."""
+ROWS_PER_FILE = 1_000_000
+
+
+def write_archive(rows: DataFrame, path: str, expected_rows: int | None = None) -> None:
+    """Append archive rows as JSON Lines under record_type=/day= folders.
+    With expected_rows, rows are grouped by folder and a hash bucket sized
+    from it, so each folder gets about one file per ROWS_PER_FILE rows
+    rather than one per task."""
+    if expected_rows is not None:
+        buckets = max(1, -(-expected_rows // ROWS_PER_FILE))
+        bucket = F.pmod(F.xxhash64("partition", "offset"), F.lit(buckets))
+        rows = rows.repartition(F.col("record_type"), F.col("day"), bucket)
     (
         rows.write.mode("append")
         .partitionBy("record_type", "day")
