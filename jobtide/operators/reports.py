@@ -37,6 +37,36 @@ def daily_metrics(jobs: DataFrame) -> DataFrame:
     )
 
 
+def day_location_summary(jobs: DataFrame) -> DataFrame:
+    """Partial aggregates per UTC day and job location: rows with a job_id,
+    rows with a scrape time, and the exact sum of the scrape times. Summaries
+    of disjoint sets of rows add up, so a load can keep one per batch and the
+    daily reports read the summaries instead of the whole table."""
+    return (
+        jobs.select(utc_day(F.col("scrape_dt")).alias("scrape_dt"), "job_location", "job_id", "scrape_time")
+        .groupBy("scrape_dt", "job_location")
+        .agg(
+            F.count("job_id").alias("jobs"),
+            F.count("scrape_time").alias("timed"),
+            F.sum(F.col("scrape_time").cast("decimal(38,12)")).alias("time_sum"),
+        )
+    )
+
+
+def metrics_from_summary(summary: DataFrame) -> DataFrame:
+    """daily_metrics from day-and-location summaries."""
+    total = F.sum("time_sum").cast("double")
+    timed = F.sum("timed")
+    return summary.groupBy("scrape_dt").agg(
+        F.sum("jobs").alias("counts"), F.when(timed > 0, total / timed).alias("avg_scrape_time")
+    )
+
+
+def locations_from_summary(summary: DataFrame) -> DataFrame:
+    """daily_locations from day-and-location summaries."""
+    return summary.groupBy("scrape_dt", "job_location").agg(F.sum("jobs").alias("counts"))
+
+
 def daily_locations(jobs: DataFrame) -> DataFrame:
     """Per UTC day and exact job location: rows with a non-null job_id.
 

@@ -151,3 +151,39 @@ def test_a_failing_load_stops_the_other(spark):
     with pytest.raises(Exception):
         run_loads(spark, [good, bad])
     assert not any(q.isActive for q in spark.streams.active)
+
+
+def test_summaries_give_the_daily_reports(spark, case):
+    from jobtide.operators import reports as ops
+    from jobtide.sources.tables import read_table
+
+    folder, _, inserted = case
+    curated = read_table(spark, folder, "loaded_jobs").unionByName(loads.insert_new_jobs(spark, folder))
+    expected = sorted((tuple(r) for r in ops.daily_metrics(curated).collect()), key=repr)
+    got = sorted((tuple(r) for r in streams.messages_to_daily_metrics(spark, folder).collect()), key=repr)
+    assert [r[:2] for r in got] == [r[:2] for r in expected]
+    assert all((a[2] is None and b[2] is None) or abs(a[2] - b[2]) < 1e-12 for a, b in zip(got, expected))
+    locations = sorted((tuple(r) for r in streams.stream_daily_locations(spark, folder).collect()), key=repr)
+    assert locations == sorted((tuple(r) for r in ops.daily_locations(curated).collect()), key=repr)
+
+
+def test_summary_survives_a_replayed_batch(spark):
+    from jobtide.session import run_folder
+    from jobtide.sources.tables import read_table
+    from jobtide.sources.topics import read_topic_files
+    from jobtide.streaming.ingest import JOB, LoadTarget, read_summary, start_load, await_all
+
+    folder = data_dir("sf0.01")
+    run = run_folder(spark, "summary-replay")
+    target = LoadTarget(f"{run}/jobs", f"{run}/rej", read_table(spark, folder, "loaded_jobs"), summary_path=f"{run}/sum")
+    topic = read_topic_files(spark, f"{folder}/job_messages.parquet")
+
+    def crash(epoch_id):
+        raise RuntimeError("made-up crash after the write")
+
+    with pytest.raises(Exception):
+        await_all(spark, [start_load(topic, JOB, target, f"{run}/ck", after_write=crash)])
+    first = sorted((tuple(r) for r in read_summary(spark, target.summary_path).collect()), key=repr)
+    await_all(spark, [start_load(read_topic_files(spark, f"{folder}/job_messages.parquet"), JOB, target, f"{run}/ck")])
+    assert sorted((tuple(r) for r in read_summary(spark, target.summary_path).collect()), key=repr) == first
+    assert sum(r["jobs"] for r in read_summary(spark, target.summary_path).collect()) == len(job_load(folder)[1])
