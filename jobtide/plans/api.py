@@ -122,9 +122,9 @@ def accept_requests(requests: DataFrame, run: str) -> DataFrame:
     run folder, and return the accepted ones (read back from what was
     kept, so later steps do not recheck)."""
     checked = envelope.ingest(requests)
-    checked.write.mode("overwrite").parquet(f"{run}/checked")
+    checked.write.parquet(f"{run}/checked")
     kept = requests.sparkSession.read.parquet(f"{run}/checked")
-    kept.where(F.col("reason").isNotNull()).select("request_id", "received_at", "reason").write.mode("overwrite").parquet(
+    kept.where(F.col("reason").isNotNull()).select("request_id", "received_at", "reason").write.parquet(
         f"{run}/refused"
     )
     return kept.where(F.col("reason").isNull()).drop("reason")

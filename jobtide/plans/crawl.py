@@ -220,7 +220,7 @@ def _send(spark: SparkSession, messages: DataFrame, run: str) -> None:
 
 
 def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -12,12 +12,14 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; an error if none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint folder. When the session names none, one is
+    set under the session's warehouse folder (the storage its tables live
+    in), so job state and checkpoint() use the same shared place."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_jobtide_checkpoints")
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
     return root.rstrip("/")
 
 

@@ -64,9 +64,10 @@ def time_slices(topic: DataFrame, slices: int) -> list[DataFrame]:
 
 
 def write_slice(records: DataFrame, path: str, index: int) -> str:
-    """Write one slice of topic records under path, for a file stream."""
+    """Write one slice of topic records under path, for a file stream. The
+    slice folder must be new."""
     folder = f"{path.rstrip('/')}/slice-{index:05d}"
-    records.write.mode("overwrite").parquet(folder)
+    records.write.parquet(folder)
     return folder
 
 
