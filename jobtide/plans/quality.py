@@ -1,9 +1,10 @@
-"""Data-quality reports over the curated tables.
+"""Data-quality reports over the curated tables and the topics.
 
 Jobs name the search that found them, but the search and job topics are
 loaded independently, so some jobs arrive for searches the searches table
 never received; and one posting is usually sighted many times across
-searches and days. These reports watch both."""
+searches and days. These reports watch both, and the share of topic
+records the loads reject."""
 
 from __future__ import annotations
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions.times import utc_day
+from jobtide.plans.loads import prepared_jobs, prepared_searches
 from jobtide.sources.tables import read_table
 
 # DuckDB statements of what the reports return.
@@ -70,9 +72,31 @@ def posting_sightings(jobs: DataFrame) -> DataFrame:
     )
 
 
+def reject_rate(prepared: DataFrame, entity: str) -> DataFrame:
+    """Per UTC arrival day of the topic records: records, rejected records
+    and their share. A partial count per partition, then one row per day."""
+    return (
+        prepared.select(utc_day(F.col("timestamp")).alias("arrival_day"), (F.size("reasons") > 0).alias("bad"))
+        .groupBy("arrival_day")
+        .agg(F.count(F.lit(1)).alias("records"), F.count_if("bad").alias("rejected"))
+        .select(
+            F.lit(entity).alias("entity"),
+            "arrival_day",
+            "records",
+            "rejected",
+            (F.col("rejected") / F.col("records")).alias("reject_rate"),
+        )
+    )
+
+
 def orphan_jobs_report(spark: SparkSession, tables: str) -> DataFrame:
     return orphan_jobs(read_table(spark, tables, "loaded_jobs"), read_table(spark, tables, "loaded_searches"))
 
 
 def posting_sightings_report(spark: SparkSession, tables: str) -> DataFrame:
     return posting_sightings(read_table(spark, tables, "loaded_jobs"))
+
+
+def reject_rate_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of topic records rejected per arrival day, for both topics."""
+    return reject_rate(prepared_jobs(spark, tables), "job").unionByName(reject_rate(prepared_searches(spark, tables), "search"))

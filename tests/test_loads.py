@@ -187,3 +187,20 @@ def test_summary_survives_a_replayed_batch(spark):
     await_all(spark, [start_load(read_topic_files(spark, f"{folder}/job_messages.parquet"), JOB, target, f"{run}/ck")])
     assert sorted((tuple(r) for r in read_summary(spark, target.summary_path).collect()), key=repr) == first
     assert sum(r["jobs"] for r in read_summary(spark, target.summary_path).collect()) == len(job_load(folder)[1])
+
+
+def test_reject_rate_matches_brute_force(spark):
+    import pyarrow.parquet as pq
+    from brute_force import job_reasons, parse_job
+
+    from jobtide.plans import quality
+
+    folder = data_dir("odd")
+    per_day = {}
+    for rec in pq.read_table(f"{folder}/job_messages.parquet").to_pylist():
+        day = rec["timestamp"].astimezone(dt.timezone.utc).date()
+        bad = bool(job_reasons(*parse_job(rec["value"])))
+        total, rejected = per_day.get(day, (0, 0))
+        per_day[day] = (total + 1, rejected + bad)
+    got = {r["arrival_day"]: (r["records"], r["rejected"]) for r in quality.reject_rate_by_day(spark, folder).collect() if r["entity"] == "job"}
+    assert got == per_day

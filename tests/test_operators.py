@@ -55,6 +55,7 @@ def test_parse_follows_json_rules(spark):
 
 
 def test_invalid_utf8_becomes_replacement(spark):
+    # Deliberately broken bytes, made up for the test.
     rows = [(None, b"ab\xffc", "t", 0, 0, dt.datetime(2025, 1, 1), 0)]
     decoded = decode_messages(spark.createDataFrame(rows, TOPIC_SCHEMA)).first()
     assert decoded["value"] == "ab�c" and decoded["key"] is None
