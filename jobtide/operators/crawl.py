@@ -117,14 +117,6 @@ def job_id_for(search_id: Column, page_number: Column, position: Column) -> Colu
     return uuid_from_parts(search_id, page_number, position)
 
 
-def latest_by(df: DataFrame, keys: list[str], time_column: str) -> DataFrame:
-    """The rows of df whose time_column is the greatest among rows sharing
-    keys (all of them, when several tie). Only keys and time are shuffled
-    to find the latest; the rows join back on all three."""
-    latest = df.groupBy(*keys).agg(F.max(time_column).alias(time_column))
-    return df.join(latest, [*keys, time_column], "left_semi")
-
-
 def attach_search(cards: DataFrame, requests: DataFrame) -> DataFrame:
     """Cards tagged with the search and page offset that found them: inner
     join on (search_id, page_url), so a rerun search does not multiply

@@ -78,10 +78,6 @@ def staged_job_rows(prepared: DataFrame) -> DataFrame:
     return prepared.select(*STAGED_JOB_COLUMNS)
 
 
-def staged_search_rows(prepared: DataFrame) -> DataFrame:
-    return prepared.select(*STAGED_SEARCH_COLUMNS)
-
-
 def loadable_job_keys(prepared: DataFrame) -> DataFrame:
     """Distinct canonical job ids of loadable records."""
     return (

@@ -37,14 +37,9 @@ def flatten_search_messages(parsed: DataFrame, keep: list[str] | None = None) ->
     return flatten(parsed.select(*_cols(keep), *_cols(fields)), arrays="keep")
 
 
-def with_epoch(df: DataFrame, epoch_id) -> DataFrame:
-    """Tag rows with the micro-batch that brought them."""
-    value = F.lit(epoch_id).cast("int") if not isinstance(epoch_id, Column) else epoch_id.cast("int")
-    return df.withColumn("spark_epoch_id", value)
-
-
 def stage_jobs(flat: DataFrame, epoch_id=None, keep: list[str] | None = None) -> DataFrame:
-    """Rename flattened job columns to the staging layout, values untouched."""
+    """Rename flattened job columns to the staging layout, values untouched,
+    and tag each row with the micro-batch (epoch) that brought it."""
     keep = keep or []
     epoch = F.lit(epoch_id).cast("int") if not isinstance(epoch_id, Column) else epoch_id.cast("int")
     return flat.select(

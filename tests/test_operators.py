@@ -247,3 +247,28 @@ def test_archive_day_needs_a_whole_object(spark):
     rows = archive_rows(_topic(spark, values), "job", "scrape_dt").orderBy("offset").collect()
     assert [r["day"] for r in rows] == [dt.date(2025, 3, 4), None, None, None, None]
     assert rows[0]["json"] == values[0] and rows[0]["file_stamp"] == "2025-01-01_00-00-00"
+
+
+def test_create_tables_and_mirror_a_topic(spark):
+    import uuid
+
+    from jobtide.schemas import CURATED_JOBS_SCHEMA
+    from jobtide.session import run_folder
+    from jobtide.sources.archive import archive_rows, read_archive, write_archive
+    from jobtide.sources.tables import create_tables, read_curated
+    from jobtide.sources.topics import mirror_topic, read_topic_files
+
+    base = run_folder(spark, f"tables-{uuid.uuid4().hex[:6]}")
+    paths = create_tables(spark, base)
+    assert read_curated(spark, paths["jobs"], CURATED_JOBS_SCHEMA).count() == 0
+    assert create_tables(spark, base) == paths
+    topic = _topic(spark, ['{"scrape_dt": "2025-01-01T00:00:00Z"}', "[]", None])
+    folders = mirror_topic(topic, f"{base}/mirror", slices=2)
+    assert len(folders) == 2
+    stream = read_topic_files(spark, f"{base}/mirror", sliced=True)
+    query = stream.writeStream.format("memory").queryName("mirror_rows").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.sql("select count(*) from mirror_rows").first()[0] == 3
+    write_archive(archive_rows(topic, "job", "scrape_dt"), f"{base}/archive")
+    back = read_archive(spark, f"{base}/archive", "job").collect()
+    assert sorted(r["offset"] for r in back) == [0, 1]
