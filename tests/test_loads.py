@@ -204,3 +204,24 @@ def test_reject_rate_matches_brute_force(spark):
         per_day[day] = (total + 1, rejected + bad)
     got = {r["arrival_day"]: (r["records"], r["rejected"]) for r in quality.reject_rate_by_day(spark, folder).collect() if r["entity"] == "job"}
     assert got == per_day
+
+
+def test_day_pruned_key_check_gives_the_same_rows(spark):
+    from jobtide.schemas import CURATED_JOBS_SCHEMA
+    from jobtide.session import run_folder
+    from jobtide.sources.tables import read_curated
+    from jobtide.sources.topics import read_topic_files
+    from jobtide.streaming.ingest import JOB, LoadTarget, await_all, start_load
+
+    folder = data_dir("sf0.01")
+    topic = f"{folder}/job_messages.parquet"
+    results = []
+    for by_day in (False, True):
+        run = run_folder(spark, "by-day")
+        # No earlier table: a key's records here all carry the same day.
+        target = LoadTarget(f"{run}/jobs", f"{run}/rej", same_day_redelivery=by_day)
+        await_all(spark, [start_load(read_topic_files(spark, topic), JOB, target, f"{run}/c1")])
+        # Replaying the topic through a new checkpoint adds nothing.
+        await_all(spark, [start_load(read_topic_files(spark, topic), JOB, target, f"{run}/c2")])
+        results.append(_rows(read_curated(spark, target.curated_path, CURATED_JOBS_SCHEMA)))
+    assert results[0] == results[1] and len(results[0]) > 0
