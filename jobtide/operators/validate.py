@@ -85,6 +85,14 @@ def rejected(with_reasons: DataFrame) -> DataFrame:
     return with_reasons.where(F.size("reasons") > 0)
 
 
+def enforce_constraints(staged: DataFrame, entity: str) -> tuple[DataFrame, DataFrame]:
+    """(loadable, rejected) staged rows of an entity ("job" or "search"),
+    each with its reasons column; a record is loadable exactly when it has
+    no reason."""
+    checked = with_job_reasons(staged) if entity == "job" else with_search_reasons(staged)
+    return loadable(checked), rejected(checked)
+
+
 def reason_counts(rejects: DataFrame, entity: str) -> DataFrame:
     """How many records carry each reason; a record counts once per reason.
     Counting is a partial aggregate per partition, then a tiny shuffle."""

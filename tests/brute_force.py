@@ -8,6 +8,7 @@ import json
 import re
 
 import pyarrow.parquet as pq
+from urllib.parse import unquote_plus
 
 UUID = re.compile(r"\{?([0-9a-fA-F]{8}-?[0-9a-fA-F]{4}-?[0-9a-fA-F]{4}-?[0-9a-fA-F]{4}-?[0-9a-fA-F]{12})\}?")
 ISO = re.compile(
@@ -255,3 +256,21 @@ def search_load(folder: str):
         }
         first.setdefault(row["search_id"], row)
     return rejects, {k: v for k, v in first.items() if k not in loaded}
+
+
+def python_query_params(url):
+    if url is None:
+        return None
+    rest = url.split("#", 1)[0]
+    if "?" not in rest:
+        return {}
+    query = rest.split("?", 1)[1]
+    out = {}
+    for item in query.split("&"):
+        if "=" not in item:
+            continue
+        name, value = item.split("=", 1)
+        if value == "":
+            continue
+        out.setdefault(unquote_plus(name, errors="replace"), unquote_plus(value, errors="replace"))
+    return out

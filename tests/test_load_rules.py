@@ -72,3 +72,16 @@ def test_search_rules(spark):
     assert reasons == {0: [], 1: ["invalid:on_site_remote"], 2: ["invalid:on_site_remote"], 3: ["invalid:geo_id"], 4: ["invalid:geo_id"], 5: []}
     rows = search_candidates(prepared).collect()
     assert [(r["search_id"], r["keywords"], r["on_site_remote"]) for r in rows] == [(ID.format(1), "data", 1)]
+
+
+def test_enforce_constraints_splits_every_record(spark):
+    from jobtide.operators.messages import utf8_text
+    from jobtide.operators.staging import staged_jobs_from_decoded
+    from jobtide.operators.validate import enforce_constraints
+    from pyspark.sql import functions as F
+
+    values = [job(1), job(2, job_id="bad"), None]
+    decoded = topic(spark, values).select("partition", "offset", utf8_text(F.col("value")).alias("value"))
+    ok, bad = enforce_constraints(staged_jobs_from_decoded(decoded, 0, keep=["offset"]), "job")
+    assert [r["offset"] for r in ok.collect()] == [0]
+    assert sorted(r["offset"] for r in bad.collect()) == [1, 2]

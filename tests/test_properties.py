@@ -5,9 +5,7 @@ import re
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from test_tables import python_query_params
-
-from brute_force import pg_array
+from brute_force import pg_array, python_query_params
 from jobtide.functions.arrays import pg_array_literal
 from jobtide.functions.urls import query_params
 from jobtide.operators import envelope

@@ -1,11 +1,9 @@
 """The table-level jobs against plain Python over the same rows."""
 
 import json
-from urllib.parse import unquote_plus
-
 import pyarrow.parquet as pq
 import pytest
-from brute_force import load_json
+from brute_force import load_json, python_query_params
 from helpers import data_dir
 
 from jobtide.operators.extract import criteria, page_cards, parse, posted_date
@@ -18,24 +16,6 @@ def naive(ts):
     return None if ts is None else ts.replace(tzinfo=None)
 
 
-def python_query_params(url):
-    if url is None:
-        return None
-    rest = url.split("#", 1)[0]
-    if "?" not in rest:
-        return {}
-    query = rest.split("?", 1)[1]
-    out = {}
-    for item in query.split("&"):
-        if "=" not in item:
-            continue
-        name, value = item.split("=", 1)
-        if value == "":
-            continue
-        out.setdefault(unquote_plus(name, errors="replace"), unquote_plus(value, errors="replace"))
-    return out
-
-
 @pytest.mark.parametrize("scale", SCALES)
 def test_page_url_params_match_urllib(spark, scale):
     folder = data_dir(scale)
