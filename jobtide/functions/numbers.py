@@ -15,6 +15,8 @@ INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+$"
 
 
 def decimal_text_to_double(c: Column) -> Column:
+    """Optional spaces, optional sign, digits and an optional fraction, as
+    a double; anything else (NaN, '1,25', '') is null."""
     return F.when(c.rlike(DECIMAL_TEXT_PATTERN), F.trim(c).try_cast("double"))
 
 
@@ -24,4 +26,5 @@ def integer_text(c: Column, type_name: str) -> Column:
 
 
 def long_to_int(c: Column) -> Column:
+    """A long within the 32-bit range as an int; null outside it."""
     return F.when(c.between(-(2**31), 2**31 - 1), c.cast("int"))

@@ -50,6 +50,7 @@ def search_url(
 
 
 def build_search_urls(runs: DataFrame, base: str = SEARCH_BASE, trk: str = SEARCH_TRK) -> DataFrame:
+    """Each crawl run's search URL (search_id, url)."""
     return runs.select(
         "search_id",
         search_url(

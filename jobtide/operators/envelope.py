@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.functions.labels import fired_labels
+
 # Flat job record contract: required members, names exact.
 JOB_CONTRACT = [
     "SearchId", "PageNumber", "JobId", "ScrapeDt", "Title", "Company", "Location", "JobUrl",
@@ -71,6 +73,7 @@ def wrap(message: Column) -> Column:
 
 
 def wrap_envelope(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Each message with its envelope body; keep names columns to carry."""
     keep = keep or []
     return messages.select(*keep, F.col("message"), wrap(F.col("message")).alias("body"))
 
@@ -113,6 +116,7 @@ def contract_reasons(message: Column, required: list[str], integers: list[str])
         m = _member(v, name)
         kind = F.schema_of_variant(m)
         missing = m.isNull() | F.is_variant_null(m)
+        checks.append((f"missing:{name}", F.when(missing, F.lit(f"missing:{name}"))))
         if name in integers:
             text = F.variant_get(m, "$", "string")
             integer = (
@@ -120,11 +124,12 @@ def contract_reasons(message: Column, required: list[str], integers: list[str])
                 | kind.rlike(r"^DECIMAL\([0-9]+,0\)$")
                 | ((kind == F.lit("STRING")) & text.rlike(r"^[+-]?[0-9]+$"))
             )
-            bad = F.when(~integer, F.lit(f"not_integer:{name}"))
+            label = f"not_integer:{name}"
+            checks.append((label, F.when(~missing & ~integer, F.lit(label))))
         else:
-            bad = F.when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(f"not_text:{name}"))
-        checks.append(F.when(missing, F.lit(f"missing:{name}")).otherwise(bad))
-    found = F.array_sort(F.array_compact(F.array(*checks)))
+            label = f"not_text:{name}"
+            checks.append((label, F.when(~missing & (kind.startswith("OBJECT") | kind.startswith("ARRAY")), F.lit(label))))
+    found = fired_labels(checks)
     return F.when(F.coalesce(_is_json_object(message, v), F.lit(False)), found).otherwise(F.array(F.lit("not_object")))
 
 

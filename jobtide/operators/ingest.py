@@ -42,6 +42,8 @@ def prepare_jobs(decoded: DataFrame, epoch_id=None, order: list[str] = TOPIC_ORD
 
 
 def prepare_searches(decoded: DataFrame, order: list[str] = TOPIC_ORDER) -> DataFrame:
+    """Staged search rows with their delivery order, the raw value and
+    reasons."""
     staged = staged_searches_from_decoded(decoded, keep=list(order) + ["value"])
     return with_search_reasons(staged)
 
@@ -60,10 +62,13 @@ def finish_jobs(rows: DataFrame) -> DataFrame:
 
 
 def finish_searches(rows: DataFrame) -> DataFrame:
+    """Candidate search rows are already curated rows."""
     return rows
 
 
 def search_candidates(prepared: DataFrame, order: list[str] = TOPIC_ORDER) -> DataFrame:
+    """One typed row per canonical search_id of a loadable record: the
+    first delivered one."""
     typed = with_search_date(type_searches(prepared.where(F.size("reasons") == 0), keep=list(order)))
     return first_delivered(typed, "search_id", list(order), SEARCH_COLUMNS)
 
@@ -75,6 +80,7 @@ def new_rows(candidates: DataFrame, target_keys: DataFrame, key: str, broadcast:
 
 
 def staged_job_rows(prepared: DataFrame) -> DataFrame:
+    """Prepared job rows in the staging layout only."""
     return prepared.select(*STAGED_JOB_COLUMNS)
 
 

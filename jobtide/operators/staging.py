@@ -90,6 +90,8 @@ def staged_jobs_from_decoded(decoded: DataFrame, epoch_id=None, keep: list[str]
 
 
 def staged_searches_from_decoded(decoded: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """decode -> parse -> flatten -> stage for search records; is_object is
+    carried."""
     keep = list(keep or [])
     parsed = parse_search_messages(decoded, keep=keep)
     flat = flatten_search_messages(parsed, keep=keep + ["is_object"])
@@ -144,10 +146,12 @@ def type_searches(staged: DataFrame, keep: list[str] | None = None) -> DataFrame
 
 
 def with_scrape_date(typed: DataFrame) -> DataFrame:
+    """Typed job rows with scrape_date, the UTC day of scrape_dt."""
     return typed.withColumn("scrape_date", utc_day(F.col("scrape_dt")))
 
 
 def with_search_date(typed: DataFrame) -> DataFrame:
+    """Typed search rows with search_date, the UTC day of search_dt."""
     return typed.withColumn("search_date", utc_day(F.col("search_dt")))
 
 

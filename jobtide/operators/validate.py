@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.ids import canonical_uuid
+from jobtide.functions.labels import fired_labels
 from jobtide.functions.numbers import decimal_text_to_double, integer_text, long_to_int
 from jobtide.functions.times import parse_iso_instant
 from jobtide.schemas import JOB_TEXT_LIMITS, SEARCH_TEXT_LIMITS
@@ -24,14 +25,7 @@ def _too_long(limits: dict[str, int]) -> list[tuple[str, Column]]:
 
 
 def _reasons(is_object: str, checks: list[tuple[str, Column]]) -> Column:
-    """The labels of the checks that fire, in ascending order. The labels
-    are fixed, so they are ordered here once; concat_ws drops the checks
-    that did not fire. No lambda function is involved, so the expression
-    stays inside generated code."""
-    ordered = [check for _, check in sorted(checks, key=lambda c: c[0])]
-    joined = F.concat_ws(",", *ordered)
-    found = F.when(joined == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(joined, ","))
-    return F.when(F.col(is_object), found).otherwise(F.array(F.lit("not_object")))
+    return F.when(F.col(is_object), fired_labels(checks)).otherwise(F.array(F.lit("not_object")))
 
 
 def job_reasons(is_object: str = "is_object") -> Column:
@@ -70,18 +64,22 @@ def search_reasons(is_object: str = "is_object") -> Column:
 
 
 def with_job_reasons(staged: DataFrame) -> DataFrame:
+    """Staged job rows with their reasons column."""
     return staged.withColumn("reasons", job_reasons())
 
 
 def with_search_reasons(staged: DataFrame) -> DataFrame:
+    """Staged search rows with their reasons column."""
     return staged.withColumn("reasons", search_reasons())
 
 
 def loadable(with_reasons: DataFrame) -> DataFrame:
+    """Rows without reasons."""
     return with_reasons.where(F.size("reasons") == 0)
 
 
 def rejected(with_reasons: DataFrame) -> DataFrame:
+    """Rows with at least one reason."""
     return with_reasons.where(F.size("reasons") > 0)
 
 

@@ -93,6 +93,8 @@ def _requests(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def unwrap_envelope(spark: SparkSession, tables: str) -> DataFrame:
+    """Each API request checked as an envelope: ok, the carried message or
+    the reason."""
     return envelope.unwrap_envelope(_requests(spark, tables))
 
 
@@ -104,14 +106,19 @@ def wrap_envelope(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def envelope_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
+    """Each accepted envelope unwrapped, wrapped again and unwrapped once
+    more."""
     return envelope.envelope_roundtrip(_requests(spark, tables))
 
 
 def check_job_contract(spark: SparkSession, tables: str) -> DataFrame:
+    """Accepted job envelopes checked against the flat job record contract."""
     return envelope.check_contract(_requests(spark, tables), "job", envelope.JOB_CONTRACT, envelope.JOB_CONTRACT_INTEGERS)
 
 
 def check_search_contract(spark: SparkSession, tables: str) -> DataFrame:
+    """Accepted search envelopes checked against the flat search record
+    contract."""
     return envelope.check_contract(
         _requests(spark, tables), "search", envelope.SEARCH_CONTRACT, envelope.SEARCH_CONTRACT_INTEGERS
     )

@@ -66,19 +66,24 @@ def _runs(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def parse_url_params(spark: SparkSession, tables: str) -> DataFrame:
+    """The decoded parameter map of each fetched result page URL."""
     pages = read_table(spark, tables, "result_pages")
     return pages.select("search_id", "page_url", query_params(F.col("page_url")).alias("params"))
 
 
 def build_search_urls(spark: SparkSession, tables: str) -> DataFrame:
+    """The search URL of each crawl run."""
     return ops.build_search_urls(_runs(spark, tables))
 
 
 def page_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """The result-page requests of each crawl run: offsets 0, 25, 50 and
+    75."""
     return ops.page_requests(ops.build_search_urls(_runs(spark, tables)))
 
 
 def extract_job_cards(spark: SparkSession, tables: str) -> DataFrame:
+    """The job cards of each distinct fetched result page."""
     pages = read_table(spark, tables, "result_pages")
     return distinct_cards(extract_cards(pages, ["search_id", "page_url", "fetched_at"]))
 
@@ -88,14 +93,17 @@ def _details(spark: SparkSession, tables: str, parts: tuple[str, ...], keep=("li
 
 
 def extract_posted_dates(spark: SparkSession, tables: str) -> DataFrame:
+    """The posted date of each posting fetch, as UTC ISO text or ''."""
     return _details(spark, tables, ("job_date_posted",))
 
 
 def extract_descriptions(spark: SparkSession, tables: str) -> DataFrame:
+    """The description fragments of each posting fetch."""
     return _details(spark, tables, ("description",))
 
 
 def extract_criteria(spark: SparkSession, tables: str) -> DataFrame:
+    """The normalised criteria map of each posting fetch."""
     return _details(spark, tables, ("criteria",))
 
 
@@ -110,6 +118,8 @@ def flatten_criteria_map(spark: SparkSession, tables: str, keys: list[str] | Non
 
 
 def stamp_records(spark: SparkSession, tables: str) -> DataFrame:
+    """The UTC scrape time, fixed-width elapsed seconds and archive label
+    of each posting fetch."""
     return ops.stamp_records(read_table(spark, tables, "detail_pages"))
 
 
@@ -165,6 +175,8 @@ def job_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def search_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Search records of the crawl runs: URL, parsed parameters and UTC
+    search time."""
     runs = _runs(spark, tables)
     urls = ops.build_search_urls(runs)
     return runs.join(urls, "search_id").select(
@@ -206,6 +218,7 @@ def job_messages(jobs: DataFrame) -> DataFrame:
 
 
 def search_messages(searches: DataFrame) -> DataFrame:
+    """Search records as message JSON."""
     message = F.to_json(F.struct("search_id", "url", "search_dt", "url_params"))
     day = utc_day(F.col("search_dt").cast("timestamp"))
     return searches.select(

@@ -90,10 +90,13 @@ def reject_rate(prepared: DataFrame, entity: str) -> DataFrame:
 
 
 def orphan_jobs_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Curated jobs per UTC day and those whose search is not in the
+    curated searches."""
     return orphan_jobs(read_table(spark, tables, "loaded_jobs"), read_table(spark, tables, "loaded_searches"))
 
 
 def posting_sightings_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Sightings, searches and first and last day per posting link."""
     return posting_sightings(read_table(spark, tables, "loaded_jobs"))
 
 
