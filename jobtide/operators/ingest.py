@@ -16,14 +16,14 @@ from jobtide.operators.parallelism import spread
 from jobtide.operators.staging import (
     staged_jobs_from_decoded,
     staged_searches_from_decoded,
-    type_jobs,
     format_descriptions,
+    type_jobs,
     type_searches,
     with_scrape_date,
     with_search_date,
 )
 from jobtide.operators.validate import with_job_reasons, with_search_reasons
-from jobtide.schemas import JOB_COLUMNS, SEARCH_COLUMNS, STAGED_JOB_COLUMNS, STAGED_SEARCH_COLUMNS
+from jobtide.schemas import JOB_COLUMNS, SEARCH_COLUMNS, STAGED_JOB_COLUMNS
 
 # Delivery order of topic records: the first delivered record of a key wins.
 TOPIC_ORDER = ["timestamp", "partition", "offset"]
