@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.operators import envelope
-from jobtide.operators.ingest import finish_jobs, job_candidates, new_rows, prepare_jobs
-from jobtide.operators.load import append_by_day, curated_keys
 from jobtide.operators.messages import utf8_text
 from jobtide.schemas import CURATED_JOBS_SCHEMA
 from jobtide.session import run_folder
 from jobtide.sources.tables import ensure_table, read_curated, read_table
 from jobtide.sources.topics import publish_files, topic_records
+from jobtide.streaming.ingest import JOB, LoadTarget, load_batch
 
 # Topic names used when none are given.
 JOB_TOPIC = "postings.jobs.v1"
@@ -163,15 +162,13 @@ def route_to_topics(spark: SparkSession, tables: str, job_topic: str = JOB_TOPIC
 
 def api_to_curated_jobs(spark: SparkSession, tables: str, job_topic: str = JOB_TOPIC) -> DataFrame:
     """Accepted job envelopes loaded into a new curated jobs table whose
-    history is loaded_jobs, in the order requests were received."""
+    history is loaded_jobs, in the order requests were received. The load
+    is the streams' batch step, with (received_at, request_id) as the
+    delivery order; it also keeps the job records it rejects."""
     run = run_folder(spark, "api-jobs")
     accepted = accept_requests(_requests(spark, tables), run).where(F.col("record_type") == F.lit("job"))
     _publish(accepted, run, job_topic, SEARCH_TOPIC)
-    decoded = accepted.select(*REQUEST_ORDER, "value")
-    candidates = job_candidates(prepare_jobs(decoded, None, REQUEST_ORDER), REQUEST_ORDER)
-    path = f"{run}/jobs"
-    ensure_table(spark, path, CURATED_JOBS_SCHEMA, "scrape_date")
-    present = curated_keys(read_table(spark, tables, "loaded_jobs"), "job_id")
-    bound = _requests(spark, tables).count()
-    append_by_day(finish_jobs(new_rows(candidates, present, "job_id")), path, "scrape_date", "job_id", bound)
-    return read_curated(spark, path, CURATED_JOBS_SCHEMA)
+    target = LoadTarget(f"{run}/jobs", f"{run}/job-rejects", history=read_table(spark, tables, "loaded_jobs"))
+    ensure_table(spark, target.curated_path, CURATED_JOBS_SCHEMA, "scrape_date")
+    load_batch(accepted.select(*REQUEST_ORDER, "value"), 0, JOB, target, order=REQUEST_ORDER)
+    return read_curated(spark, target.curated_path, CURATED_JOBS_SCHEMA)

@@ -225,3 +225,32 @@ def test_day_pruned_key_check_gives_the_same_rows(spark):
         await_all(spark, [start_load(read_topic_files(spark, topic), JOB, target, f"{run}/c2")])
         results.append(_rows(read_curated(spark, target.curated_path, CURATED_JOBS_SCHEMA)))
     assert results[0] == results[1] and len(results[0]) > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_api_load_matches_brute_force(spark, scale):
+    import json
+
+    import pyarrow.parquet as pq
+    from brute_force import job_reasons, load_json, parse_job, typed_job
+
+    folder = data_dir(scale)
+    requests = pq.read_table(f"{folder}/api_requests.parquet").to_pylist()
+    loaded = {r["job_id"] for r in pq.read_table(f"{folder}/loaded_jobs.parquet", columns=["job_id"]).to_pylist() if r["job_id"]}
+    first = {}
+    for req in sorted(requests, key=lambda r: (r["received_at"], r["request_id"])):
+        if req["route"] != "job":
+            continue
+        try:
+            body = load_json(req["body"])
+        except (ValueError, json.JSONDecodeError):
+            continue
+        if not isinstance(body, dict) or not isinstance(body.get("Message"), str):
+            continue
+        is_object, staged = parse_job(body["Message"].encode("utf-8"))
+        if job_reasons(is_object, staged):
+            continue
+        row = typed_job(staged)
+        first.setdefault(row["job_id"], row)
+    expected = {k: {c: _utc(v[c]) for c in COMPARED} for k, v in first.items() if k not in loaded}
+    assert _rows(api.api_to_curated_jobs(spark, folder)) == expected
