@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.functions.labels import fired_labels
-
 # Flat job record contract: required members, names exact.
 JOB_CONTRACT = [
     "SearchId", "PageNumber", "JobId", "ScrapeDt", "Title", "Company", "Location", "JobUrl",
@@ -113,10 +111,11 @@ def contract_reasons(message: Column, required: list[str], integers: list[str])
     v = F.try_parse_json(message)
     checks = []
     for name in required:
+        # One check per member, so the member is looked up once: it gives
+        # the member's label, or null when the member is fine.
         m = _member(v, name)
         kind = F.schema_of_variant(m)
         missing = m.isNull() | F.is_variant_null(m)
-        checks.append((f"missing:{name}", F.when(missing, F.lit(f"missing:{name}"))))
         if name in integers:
             text = F.variant_get(m, "$", "string")
             integer = (
@@ -124,12 +123,11 @@ def contract_reasons(message: Column, required: list[str], integers: list[str])
                 | kind.rlike(r"^DECIMAL\([0-9]+,0\)$")
                 | ((kind == F.lit("STRING")) & text.rlike(r"^[+-]?[0-9]+$"))
             )
-            label = f"not_integer:{name}"
-            checks.append((label, F.when(~missing & ~integer, F.lit(label))))
+            bad = F.when(~integer, F.lit(f"not_integer:{name}"))
         else:
-            label = f"not_text:{name}"
-            checks.append((label, F.when(~missing & (kind.startswith("OBJECT") | kind.startswith("ARRAY")), F.lit(label))))
-    found = fired_labels(checks)
+            bad = F.when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(f"not_text:{name}"))
+        checks.append(F.when(missing, F.lit(f"missing:{name}")).otherwise(bad))
+    found = F.array_sort(F.array_compact(F.array(*checks)))
     return F.when(F.coalesce(_is_json_object(message, v), F.lit(False)), found).otherwise(F.array(F.lit("not_object")))
 
 
