@@ -135,5 +135,7 @@ def check_contract(requests: DataFrame, route: str, required: list[str], integer
     """Accepted envelopes of one route checked against a flat contract."""
     message, reason = unwrap(F.col("body"))
     accepted = requests.where((F.col("route") == F.lit(route)) & reason.isNull()).select("request_id", message.alias("message"))
-    reasons = contract_reasons(F.col("message"), required, integers)
-    return accepted.select("request_id", (F.size(reasons) == 0).alias("ok"), reasons.alias("reasons"))
+    # Reasons are computed in their own projection, so ok reads them rather
+    # than checking the message a second time.
+    checked = accepted.select("request_id", contract_reasons(F.col("message"), required, integers).alias("reasons"))
+    return checked.select("request_id", (F.size("reasons") == 0).alias("ok"), "reasons")
