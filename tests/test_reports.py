@@ -86,3 +86,18 @@ def test_rank_is_distributed_and_total(spark):
     got = {r["id"]: r["rank"] for r in ranked.collect()}
     expected = sorted(range(5000), key=lambda i: (-(i % 37), i))
     assert got == {i: n + 1 for n, i in enumerate(expected)}
+
+
+def test_rank_without_exchange_reuse_uses_a_checkpoint(spark):
+    from pyspark.sql import functions as F
+
+    from jobtide.operators.ordering import with_rank
+
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.range(0, 3000).selectExpr("id", "cast(id % 11 as int) as k")
+        got = {r["id"]: r["rank"] for r in with_rank(df, [F.col("k").asc(), F.col("id").desc()], partitions=5).collect()}
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    expected = sorted(range(3000), key=lambda i: (i % 11, -i))
+    assert got == {i: n + 1 for n, i in enumerate(expected)}
