@@ -254,3 +254,20 @@ def test_api_load_matches_brute_force(spark, scale):
         first.setdefault(row["job_id"], row)
     expected = {k: {c: _utc(v[c]) for c in COMPARED} for k, v in first.items() if k not in loaded}
     assert _rows(api.api_to_curated_jobs(spark, folder)) == expected
+
+
+def test_api_rejects_name_their_request(spark):
+    from jobtide.session import checkpoint_root
+
+    folder = data_dir("odd")
+    api.api_to_curated_jobs(spark, folder)
+    root = checkpoint_root(spark)
+    import glob
+
+    import os
+
+    runs = sorted(glob.glob(f"{root.removeprefix('file:')}/jobtide/api-jobs-*/job-rejects"), key=os.path.getmtime)
+    assert runs
+    rejects = spark.read.parquet(runs[-1])
+    assert {"received_at", "request_id", "value", "reasons"} <= set(rejects.columns)
+    assert rejects.where("request_id is null").count() == 0
