@@ -114,7 +114,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
 def without_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of docs that hold no item of benchmark, with all columns."""
     found = find_contamination(docs, benchmark, id_column, text_column).select(id_column).distinct()
-    return docs.join(found, id_column, "left_anti").select(*[docs[c] for c in docs.columns])
+    return docs.join(found, id_column, "left_anti").select(*docs.columns)
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -163,7 +163,7 @@ def first_of_each(docs: DataFrame, shingle: int = 4, distance: int = 4, id_colum
     its id one stays. Rows with a null id can't be named and all stay."""
     found = near_duplicates(docs, shingle, distance, id_column, text_column)
     stays = found.where("id = component_id").select(F.col("id").alias(id_column)).distinct()
-    named = docs.where(docs[id_column].isNotNull()).join(stays, id_column, "left_semi").dropDuplicates([id_column])
+    named = docs.where(docs[id_column].isNotNull()).join(stays, id_column, "left_semi").select(*docs.columns).dropDuplicates([id_column])
     return named.unionByName(docs.where(docs[id_column].isNull()))
 
 
