@@ -28,8 +28,10 @@ from pyspark.sql import functions as F
 
 #: Units per anchor hash, a power of two.
 GRAM = 16
-#: Text per block, which a task holds in memory.
-BLOCK_BYTES = 16_000_000
+#: Text per block. A task holds one block, or the contexts of one bucket, at some
+#: fifty bytes of memory per byte. There are as many buckets as blocks, so with
+#: larger executors and corpora larger blocks mean fewer and longer messages.
+BLOCK_BYTES = 5_000_000
 #: Bytes kept of an anchor's and a context's hash, besides the bucket.
 ANCHOR_BYTES, CONTEXT_BYTES = 5, 6
 
@@ -115,9 +117,12 @@ class _Block:
     def __init__(self, table: pa.Table, units: Units, window: int, buckets: int):
         self.ids = table.column("id").combine_chunks().fill_null(-(2**63)).to_numpy()
         self.texts = table.column("text").to_pylist()
-        values = [units.values(text) for text in self.texts]
-        self.sizes = np.array([len(v) for v in values], "i8")
-        found = [contexts(v, window) for v in values]
+        sizes, found = [], []
+        for text in self.texts:
+            values = units.values(text)
+            sizes.append(len(values))
+            found.append(contexts(values, window))
+        self.sizes = np.array(sizes, "i8")
         anchor, context, self.first, self.count = (np.concatenate(x) for x in zip(*found, strict=True))
         self.row = np.repeat(np.arange(len(found)), [len(x[0]) for x in found])
         bucket = (anchor >> np.uint64(6)) % np.uint64(buckets)
