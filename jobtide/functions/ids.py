@@ -9,7 +9,7 @@ _HEX = "[0-9a-fA-F]"
 _HYPHENATED = f"{_HEX}{{8}}-{_HEX}{{4}}-{_HEX}{{4}}-{_HEX}{{4}}-{_HEX}{{12}}"
 _PLAIN = f"{_HEX}{{32}}"
 # 32 hex digits, hyphenated 8-4-4-4-12 or not, optionally inside braces.
-UUID_PATTERN = rf"^(\{{({_HYPHENATED}|{_PLAIN})\}}|{_HYPHENATED}|{_PLAIN})$"
+UUID_PATTERN = rf"^(\{{({_HYPHENATED}|{_PLAIN})\}}|{_HYPHENATED}|{_PLAIN})\z"
 
 
 def _hyphenate(hex32: Column) -> Column:

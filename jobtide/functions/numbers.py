@@ -10,8 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional spaces, optional sign, digits, optional fraction.
-DECIMAL_TEXT_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)? *$"
-INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_TEXT_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
+INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def decimal_text_to_double(c: Column) -> Column:

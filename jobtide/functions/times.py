@@ -9,23 +9,21 @@ from pyspark.sql import functions as F
 # (Z, +hh:mm, +hhmm or +hh). A missing zone means UTC.
 ISO_INSTANT_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
-    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
 )
 
 # The same with a zone that is required.
 ISO_INSTANT_WITH_ZONE_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
-    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 )
 
-_MICROS_PER_DAY = 86_400_000_000
-
 
 def parse_iso_instant(c: Column, require_zone: bool = False) -> Column:
     """ISO-8601 text to a timestamp; null when the text is not of that shape or
     names no real time. Text without a zone is read as UTC."""
     pattern = ISO_INSTANT_WITH_ZONE_PATTERN if require_zone else ISO_INSTANT_PATTERN
-    zoned = F.when(c.rlike(r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"), c).otherwise(F.concat(c, F.lit("Z")))
+    zoned = F.when(c.rlike(r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"), c).otherwise(F.concat(c, F.lit("Z")))
     return F.when(c.rlike(pattern), zoned.try_cast("timestamp"))
 
 
@@ -37,7 +35,7 @@ def _ntz(ts: Column) -> Column:
 
 def utc_day(ts: Column) -> Column:
     """The UTC calendar day of an instant, whatever the session zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
+    return _ntz(ts).cast("date")
 
 
 def utc_day_bounds(day) -> tuple[Column, Column]:

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.functions.numbers import INTEGER_TEXT_PATTERN
+from jobtide.operators.messages import is_one_object
+
 # Flat job record contract: required members, names exact.
 JOB_CONTRACT = [
     "SearchId", "PageNumber", "JobId", "ScrapeDt", "Title", "Company", "Location", "JobUrl",
@@ -27,16 +30,13 @@ SEARCH_CONTRACT_INTEGERS = ["GeoId"]
 
 ROUTES = ["job", "search"]
 
-_INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
-
 
 def _member(v: Column, name: str) -> Column:
     return F.variant_get(v, f"$.{name}", "variant")
 
 
 def _is_json_object(text: Column, v: Column) -> Column:
-    # A valid JSON document that starts with { is an object.
-    return v.isNotNull() & F.ltrim(text).startswith("{")
+    return v.isNotNull() & is_one_object(text)
 
 
 def unwrap(body: Column) -> tuple[Column, Column]:
@@ -119,9 +119,9 @@ def contract_reasons(message: Column, required: list[str], integers: list[str])
         if name in integers:
             text = F.variant_get(m, "$", "string")
             integer = (
-                kind.isin(_INTEGER_TYPES)
-                | kind.rlike(r"^DECIMAL\([0-9]+,0\)$")
-                | ((kind == F.lit("STRING")) & text.rlike(r"^[+-]?[0-9]+$"))
+                # As written: the variant reads 12.0 as the integer 12.
+                ((kind != F.lit("STRING")) & F.get_json_object(message, f"$.{name}").rlike(r"^-?[0-9]+\z"))
+                | ((kind == F.lit("STRING")) & text.rlike(INTEGER_TEXT_PATTERN))
             )
             bad = F.when(~integer, F.lit(f"not_integer:{name}"))
         else:

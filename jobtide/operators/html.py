@@ -69,25 +69,28 @@ class Element:
 
     def outer_html(self) -> str:
         out: list[str] = []
-        self._write(out)
+        # What is left to write, last first: text that is ready, or an element.
+        # Pages nest deeper than Python may recurse.
+        left: list = [self]
+        while left:
+            node = left.pop()
+            if isinstance(node, str):
+                out.append(node)
+                continue
+            attrs = "".join(
+                f" {k}" if v is None else f' {k}="{escape(v, quote=True)}"' for k, v in node.attrs.items()
+            )
+            if node.tag in VOID_ELEMENTS:
+                out.append(f"<{node.tag}{attrs}/>")
+                continue
+            out.append(f"<{node.tag}{attrs}>")
+            left.append(f"</{node.tag}>")
+            raw = node.tag in NON_TEXT_ELEMENTS
+            left.extend(
+                c if raw or not isinstance(c, str) else escape(c, quote=False) for c in reversed(node.children)
+            )
         return "".join(out)
 
-    def _write(self, out: list[str]) -> None:
-        attrs = "".join(
-            f" {k}" if v is None else f' {k}="{escape(v, quote=True)}"' for k, v in self.attrs.items()
-        )
-        if self.tag in VOID_ELEMENTS:
-            out.append(f"<{self.tag}{attrs}/>")
-            return
-        out.append(f"<{self.tag}{attrs}>")
-        raw = self.tag in NON_TEXT_ELEMENTS
-        for child in self.children:
-            if isinstance(child, str):
-                out.append(child if raw else escape(child, quote=False))
-            else:
-                child._write(out)
-        out.append(f"</{self.tag}>")
-
 
 class _TreeBuilder(HTMLParser):
     def __init__(self):
@@ -116,6 +119,13 @@ class _TreeBuilder(HTMLParser):
                 return
             node = node.parent
 
+    def parse_marked_section(self, i, report=1):
+        """Sections of unknown kinds are comments, as browsers take them."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
     def handle_data(self, data):
         self.current.children.append(data)
 
@@ -125,9 +135,6 @@ def parse(html: str | None) -> Element:
     never raises on malformed markup."""
     builder = _TreeBuilder()
     if html:
-        try:
-            builder.feed(html)
-            builder.close()
-        except Exception:
-            pass
+        builder.feed(html)
+        builder.close()
     return builder.root

@@ -27,7 +27,9 @@ def first_delivered(typed: DataFrame, key: str, order: list[str], columns: list[
         typed.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.min_by(row, rank).alias("_row"))
-        .select(*[F.col("_row")[c].alias(c) for c in columns])
+        # The key is the group's own column, so that Spark knows the rows are
+        # partitioned by it and doesn't shuffle them again for the key check.
+        .select(*[F.col(c) if c == key else F.col("_row")[c].alias(c) for c in columns])
     )
 
 

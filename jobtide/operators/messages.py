@@ -25,6 +25,14 @@ def utf8_text(c: Column) -> Column:
     return F.make_valid_utf8(c.cast("string"))
 
 
+def is_one_object(text: Column) -> Column:
+    """Whether text may be a single JSON object: it begins as one and nothing
+    follows it. JSON readers stop after the first value, so the text is
+    counted as the inside of an array."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & alone, F.lit(False))
+
+
 def decode_messages(topic: DataFrame) -> DataFrame:
     """Topic records with key and value as text, broker metadata dropped
     except the record's name (topic, partition, offset)."""
@@ -57,7 +65,7 @@ def _parse(decoded: DataFrame, schema: T.StructType, keep: list[str]) -> DataFra
     )
     p = F.col("_p")
     is_object = (
-        F.when(p.isNull(), F.lit(False))
+        F.when(p.isNull() | ~is_one_object(F.col("value")), F.lit(False))
         .when(p[_CORRUPT].isNull(), F.lit(True))
         .otherwise(F.json_object_keys("value").isNotNull())
     )

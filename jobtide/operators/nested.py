@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_MAX_MAP_KEYS = 1000
-
 
 def _check_clash(existing: list[str], new: list[str]) -> None:
     taken = set(existing)
@@ -61,20 +59,16 @@ def flatten_map(
     column: str,
     sep: str = "_",
     keys: list | None = None,
-    max_keys: int = DEFAULT_MAX_MAP_KEYS,
 ) -> DataFrame:
     """Replace a map column by one column per key, named parent<sep>key,
     placed last and null where a row lacks the key.
 
-    Without keys, they are discovered with distinct_map_keys and sorted; more
-    than max_keys distinct keys is an error rather than a silent cut. A
-    stream cannot discover keys this way and must pass them."""
+    Without keys, they are discovered with distinct_map_keys and sorted: one
+    row per key reaches the driver, as each becomes a column. A stream cannot discover keys this way and must pass them."""
     if keys is None:
         if df.isStreaming:
             raise ValueError("a streaming map column needs explicit keys")
-        found = distinct_map_keys(df, column).limit(max_keys + 1).collect()
-        if len(found) > max_keys:
-            raise ValueError(f"{column!r} has more than {max_keys} distinct keys; pass keys explicitly")
+        found = distinct_map_keys(df, column).collect()
         keys = sorted((r["key"] for r in found), key=lambda k: str(k))
     names = [f"{column}{sep}{k}" for k in keys]
     others = [c for c in df.columns if c != column]

@@ -5,29 +5,27 @@ Window.orderBy without partitionBy sorts everything in a single task. Here
 the rows are range-partitioned and sorted by Spark's distributed sort; each
 partition counts its rows, a running sum over those counts (one row per
 partition) gives each partition's offset, and a row's rank is its offset
-plus its place inside the partition. Both uses of the sorted rows read the
-same shuffle, so the two sides agree on the partition boundaries."""
+plus its place inside the partition. The sorted rows are checkpointed, as a
+second range shuffle could draw other partition boundaries."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobtide.session import checkpoint_root
+
 
 def with_rank(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
     """df plus an int column name: each row's 1-based place under order,
     which must be a total order for the rank to be fixed.
 
-    The range repartition has a fixed partition count (the session's shuffle
-    partitions unless given), which adaptive execution keeps as it is, so
-    partition ids mean the same in both branches."""
+    partitions is how many ranges are sorted; by default the session's
+    shuffle partitions."""
     spark = df.sparkSession
+    checkpoint_root(spark)  # sets a folder where the session has none
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_rows = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        # Without exchange reuse the two branches could sample different
-        # range bounds; a reliable checkpoint fixes the partitions instead.
-        sorted_rows = sorted_rows.checkpoint()
+    sorted_rows = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint()
     sorted_rows = sorted_rows.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mid", F.monotonically_increasing_id()
     )

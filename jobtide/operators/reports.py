@@ -18,13 +18,27 @@ from jobtide.operators.ordering import with_rank
 DEFAULT_REPORT_DAY = dt.date(2023, 5, 22)
 
 
+#: Values from here on are summed as doubles, since a decimal sum could overflow.
+LARGE = 1e12
+
+
+def _exact_sum(c: Column) -> Column:
+    return F.sum(F.when(F.abs(c) < LARGE, c).cast("decimal(38,12)"))
+
+
+def _large_sum(c: Column) -> Column:
+    return F.sum(F.when(F.abs(c) >= LARGE, c))
+
+
+def _mean(exact: Column, large: Column, n: Column) -> Column:
+    return F.when(n > 0, (F.coalesce(exact.cast("double"), F.lit(0.0)) + F.coalesce(large, F.lit(0.0))) / n)
+
+
 def exact_mean(c: Column) -> Column:
-    """Mean of the non-null values of a double column, null if none. The sum
-    is exact (decimal), so it does not depend on how rows are spread over
-    partitions; one division by the count then rounds once."""
-    total = F.sum(c.cast("decimal(38,12)")).cast("double")
-    n = F.count(c)
-    return F.when(n > 0, total / n)
+    """Mean of the non-null values of a double column, null if none. Ordinary
+    values are summed exactly (as decimals), so the sum does not depend on how
+    rows are spread over partitions; one division by the count then rounds once."""
+    return _mean(_exact_sum(c), _large_sum(c), F.count(c))
 
 
 def daily_metrics(jobs: DataFrame) -> DataFrame:
@@ -48,17 +62,17 @@ def day_location_summary(jobs: DataFrame) -> DataFrame:
         .agg(
             F.count("job_id").alias("jobs"),
             F.count("scrape_time").alias("timed"),
-            F.sum(F.col("scrape_time").cast("decimal(38,12)")).alias("time_sum"),
+            _exact_sum(F.col("scrape_time")).alias("time_sum"),
+            _large_sum(F.col("scrape_time")).alias("large_time_sum"),
         )
     )
 
 
 def metrics_from_summary(summary: DataFrame) -> DataFrame:
     """daily_metrics from day-and-location summaries."""
-    total = F.sum("time_sum").cast("double")
-    timed = F.sum("timed")
+    mean = _mean(F.sum("time_sum"), F.sum("large_time_sum"), F.sum("timed"))
     return summary.groupBy("scrape_dt").agg(
-        F.sum("jobs").alias("counts"), F.when(timed > 0, total / timed).alias("avg_scrape_time")
+        F.sum("jobs").alias("counts"), mean.alias("avg_scrape_time")
     )
 
 
@@ -128,6 +142,12 @@ def preview(df: DataFrame, n: int = 10) -> DataFrame:
     return df.limit(n)
 
 
+def _simple_lower(c: Column) -> Column:
+    """Lower case, each character on its own: lower() would turn a dotted
+    capital I into two characters and a capital sigma by its place in the word."""
+    return F.lower(F.translate(c, "\u0130\u03a3", "i\u03c3"))
+
+
 def keyword_search(
     jobs: DataFrame,
     terms: list[str],
@@ -140,10 +160,10 @@ def keyword_search(
     keeps every row."""
     condition = F.lit(True)
     for term in terms:
-        needle = F.lower(F.lit(term))
+        needle = _simple_lower(F.lit(term))
         hit = F.lit(False)
         for c in columns:
-            hit = hit | F.coalesce(F.lower(F.col(c)).contains(needle), F.lit(False))
+            hit = hit | F.coalesce(_simple_lower(F.col(c)).contains(needle), F.lit(False))
         if term == "":
             hit = F.lit(True)
         condition = condition & hit
