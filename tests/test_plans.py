@@ -4,6 +4,8 @@ import datetime as dt
 
 from helpers import data_dir
 
+from pyspark.sql import functions as F
+
 from jobtide.operators.ingest import decoded_topic, job_candidates, new_rows, prepare_jobs
 from jobtide.operators.load import curated_keys
 from jobtide.plans import loads, reports
@@ -55,7 +57,8 @@ def test_small_batch_key_check_does_not_shuffle_the_target(spark):
 
 
 def test_ranked_report_has_no_single_partition_sort_of_rows(spark):
-    plan = executed(reports.locations_by_count(spark, data_dir("sf0.01")))
-    assert "rangepartitioning" in plan
-    # The only single-partition step is over one row per partition.
-    assert "ReusedExchange" in plan
+    ranked = reports.locations_by_count(spark, data_dir("sf0.01"))
+    # The rows stay in the ranges they were sorted in; only the ranges' counts meet in one partition.
+    assert ranked.select(F.spark_partition_id()).distinct().count() > 1
+    _, single = executed(ranked).split("== Initial Plan ==")[0].split("SinglePartition", 1)
+    assert "HashAggregate" in single and "SinglePartition" not in single
