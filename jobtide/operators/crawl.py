@@ -125,6 +125,12 @@ def attach_search(cards: DataFrame, requests: DataFrame) -> DataFrame:
     return cards.join(requests, ["search_id", "page_url"], "inner")
 
 
+def latest_fetches(pages: DataFrame, page: list[str], time: str) -> DataFrame:
+    """When each page was last fetched: the columns page and time, which are
+    all that is read. Tells which fetches are worth parsing."""
+    return pages.groupBy(*page).agg(F.max(time).alias(time))
+
+
 def latest_details(details: DataFrame) -> DataFrame:
     """The latest fetch of each posting link. max_by is a partial aggregate,
     so each partition sends at most one row per link to the shuffle."""

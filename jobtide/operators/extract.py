@@ -1,8 +1,8 @@
 """Extraction of job cards and posting details from fetched HTML pages.
 
 Each page is parsed once, inside mapInArrow on the executors, and only the
-extracted values leave the Python worker; the HTML itself is never
-shuffled. Select the page columns you need before calling these, since
+extracted values leave the Python worker. Pages that nobody asks for can be
+left out before they are parsed. Select the page columns you need before calling these, since
 column pruning does not pass through mapInArrow."""
 
 from __future__ import annotations
@@ -106,11 +106,21 @@ def _pass_through(batch: pa.RecordBatch, names: list[str], index: list[int]) ->
     return [batch.column(batch.schema.get_field_index(n)).take(take) for n in names]
 
 
-def extract_cards(pages: DataFrame, keep: list[str]) -> DataFrame:
+def _source(pages: DataFrame, keep: list[str], only: DataFrame | None) -> DataFrame:
+    """The keep columns and HTML of pages, or of those whose values for all
+    columns of only are in it. A small only is broadcast and no HTML moves;
+    beyond Spark's broadcast threshold pages are shuffled once, which costs
+    far less than parsing those that only leaves out."""
+    source = spread(pages.select(*keep, "html"))
+    return source if only is None else source.join(only, only.columns, "left_semi")
+
+
+def extract_cards(pages: DataFrame, keep: list[str], only: DataFrame | None = None) -> DataFrame:
     """One row per job card of each page: the keep columns of its page,
     then position, title, company, location and link. Pages without cards
-    or without HTML give no rows."""
-    source = spread(pages.select(*keep, "html"))
+    or without HTML give no rows. only limits the pages by some of the keep
+    columns."""
+    source = _source(pages, keep, only)
     schema = T.StructType([source.schema[c] for c in keep] + CARD_FIELDS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,11 +143,12 @@ def extract_cards(pages: DataFrame, keep: list[str]) -> DataFrame:
 DETAIL_PARTS = ("job_date_posted", "description", "criteria")
 
 
-def extract_details(pages: DataFrame, keep: list[str], parts: tuple[str, ...] = DETAIL_PARTS) -> DataFrame:
+def extract_details(pages: DataFrame, keep: list[str], parts: tuple[str, ...] = DETAIL_PARTS, only: DataFrame | None = None) -> DataFrame:
     """One row per posting page with the keep columns and the chosen parts:
     the posted date ('' when unknown), the description fragments and the
-    criteria map. All parts come from one parse of the page."""
-    source = spread(pages.select(*keep, "html"))
+    criteria map. All parts come from one parse of the page. only limits the
+    pages by some of the keep columns."""
+    source = _source(pages, keep, only)
     fields = [f for f in DETAIL_FIELDS if f.name in parts]
     schema = T.StructType([source.schema[c] for c in keep] + fields)
     readers = {"job_date_posted": posted_date, "description": description_fragments, "criteria": criteria}

@@ -138,7 +138,8 @@ def accept_requests(requests: DataFrame, run: str) -> DataFrame:
 
 def _publish(accepted: DataFrame, run: str, job_topic: str, search_topic: str) -> str:
     path = f"{run}/topics"
-    publish_files(topic_records(accepted, {"job": job_topic, "search": search_topic}), path)
+    records = topic_records(accepted, {"job": job_topic, "search": search_topic}, keep=REQUEST_ORDER)
+    publish_files(records.withColumnRenamed("received_at", "timestamp"), path, ["timestamp", "request_id"])
     return path
 
 

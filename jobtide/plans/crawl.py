@@ -14,7 +14,7 @@ from jobtide.functions.times import iso_utc, utc_day
 from jobtide.functions.urls import query_params
 from jobtide.operators import crawl as ops
 from jobtide.operators.envelope import wrap
-from jobtide.operators.extract import distinct_cards, extract_cards, extract_details, with_criteria_columns
+from jobtide.operators.extract import DETAIL_PARTS, distinct_cards, extract_cards, extract_details, with_criteria_columns
 from jobtide.operators.nested import distinct_map_keys
 from jobtide.operators.reports import exact_mean
 from jobtide.session import run_folder
@@ -88,8 +88,10 @@ def extract_job_cards(spark: SparkSession, tables: str) -> DataFrame:
     return distinct_cards(extract_cards(pages, ["search_id", "page_url", "fetched_at"]))
 
 
-def _details(spark: SparkSession, tables: str, parts: tuple[str, ...], keep=("link", "fetch_start")) -> DataFrame:
-    return extract_details(read_table(spark, tables, "detail_pages"), list(keep), parts)
+def _details(spark: SparkSession, tables: str, parts: tuple[str, ...], keep=("link", "fetch_start"), latest: bool = False) -> DataFrame:
+    pages = read_table(spark, tables, "detail_pages")
+    only = ops.latest_fetches(pages, ["link"], "fetch_start") if latest else None
+    return extract_details(pages, list(keep), parts, only)
 
 
 def extract_posted_dates(spark: SparkSession, tables: str) -> DataFrame:
@@ -127,7 +129,7 @@ def attach_details(spark: SparkSession, tables: str) -> DataFrame:
     """Each card with the posted date and criteria of the latest fetch of
     its posting page."""
     cards = extract_job_cards(spark, tables).select("search_id", "page_url", "fetched_at", "position", "link")
-    details = _details(spark, tables, ("job_date_posted", "criteria"))
+    details = _details(spark, tables, ("job_date_posted", "criteria"), latest=True)
     return ops.attach_details(cards, details).select(
         "search_id", "page_url", "fetched_at", "position", "link", "fetch_start", "job_date_posted", "criteria"
     )
@@ -135,9 +137,8 @@ def attach_details(spark: SparkSession, tables: str) -> DataFrame:
 
 def _cards_of_latest_pages(spark: SparkSession, tables: str) -> DataFrame:
     pages = read_table(spark, tables, "result_pages")
-    latest = pages.groupBy("search_id", "page_url").agg(F.max("fetched_at").alias("fetched_at"))
-    cards = distinct_cards(extract_cards(pages, ["search_id", "page_url", "fetched_at"]))
-    return cards.join(latest, ["search_id", "page_url", "fetched_at"], "left_semi")
+    latest = ops.latest_fetches(pages, ["search_id", "page_url"], "fetched_at")
+    return distinct_cards(extract_cards(pages, ["search_id", "page_url", "fetched_at"], latest))
 
 
 def attach_search(spark: SparkSession, tables: str) -> DataFrame:
@@ -152,8 +153,7 @@ def job_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Job records of a crawl: each kept card with its search, page, the
     latest fetch of its posting page and a stable id."""
     cards = attach_search(spark, tables)
-    pages = read_table(spark, tables, "detail_pages")
-    details = extract_details(pages, ["link", "fetch_start", "fetch_end"])
+    details = _details(spark, tables, DETAIL_PARTS, ["link", "fetch_start", "fetch_end"], latest=True)
     joined = ops.attach_details(cards, details)
     # The number the fetch's stamp writes, e.g. "  1.23" -> 1.23.
     stamp = ops.fixed_width_seconds(ops.elapsed_seconds(F.col("fetch_start"), F.col("fetch_end")))

@@ -104,7 +104,24 @@ def publish(records: DataFrame, servers: str) -> None:
     records.select("topic", "key", "value").write.format("kafka").option("kafka.bootstrap.servers", servers).save()
 
 
-def publish_files(records: DataFrame, path: str) -> None:
-    """Keep (topic, key, value) records as Parquet by topic, for a file
-    stream to read when no broker is at hand."""
-    records.select("topic", "key", "value").write.mode("append").partitionBy("topic").parquet(path)
+def publish_files(records: DataFrame, path: str, order: list[str] | None = None) -> None:
+    """Keep (topic, key, value) records as Parquet by topic with Kafka's
+    columns, for a file stream to read when no broker is at hand.
+
+    A column timestamp of the records is kept; without one it is the time of
+    writing. order names the columns that tell which record came first, and
+    partitions and offsets then follow it. Offsets count within one call."""
+    if order:
+        records = records.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Holds the partition in its upper 31 bits and the row's place in the lower 33.
+    row = F.monotonically_increasing_id()
+    written = records.select(
+        "topic",
+        "key",
+        "value",
+        F.shiftright(row, 33).cast("int").alias("partition"),
+        row.bitwiseAND(F.lit((1 << 33) - 1)).alias("offset"),
+        (F.col("timestamp") if "timestamp" in records.columns else F.current_timestamp()).alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+    written.write.mode("append").partitionBy("topic").parquet(path)

@@ -271,3 +271,19 @@ def test_api_rejects_name_their_request(spark):
     rejects = spark.read.parquet(runs[-1])
     assert {"received_at", "request_id", "value", "reasons"} <= set(rejects.columns)
     assert rejects.where("request_id is null").count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_published_requests_load_like_a_topic(spark, scale):
+    from jobtide.schemas import CURATED_JOBS_SCHEMA
+    from jobtide.session import run_folder
+    from jobtide.sources.tables import read_curated, read_table
+    from jobtide.sources.topics import read_topic_files
+    from jobtide.streaming.ingest import JOB, LoadTarget, await_all, start_load
+
+    folder, run = data_dir(scale), run_folder(spark, "published")
+    accepted = api.accept_requests(read_table(spark, folder, "api_requests"), run).where("record_type = 'job'")
+    path = api._publish(accepted, run, api.JOB_TOPIC, api.SEARCH_TOPIC)
+    target = LoadTarget(f"{run}/jobs", f"{run}/rejects", history=read_table(spark, folder, "loaded_jobs"))
+    await_all(spark, [start_load(read_topic_files(spark, path), JOB, target, f"{run}/checkpoint")])
+    assert _rows(read_curated(spark, target.curated_path, CURATED_JOBS_SCHEMA)) == _rows(api.api_to_curated_jobs(spark, folder))

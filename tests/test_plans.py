@@ -1,6 +1,7 @@
 """Checks on physical plans: the properties the jobs rely on at scale."""
 
 import datetime as dt
+import re
 
 from helpers import data_dir
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from jobtide.operators.ingest import decoded_topic, job_candidates, new_rows, prepare_jobs
 from jobtide.operators.load import curated_keys
-from jobtide.plans import loads, reports
+from jobtide.plans import crawl, loads, reports
 from jobtide.sources.tables import read_table
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas", "PythonUDF")
@@ -62,3 +63,9 @@ def test_ranked_report_has_no_single_partition_sort_of_rows(spark):
     assert ranked.select(F.spark_partition_id()).distinct().count() > 1
     _, single = executed(ranked).split("== Initial Plan ==")[0].split("SinglePartition", 1)
     assert "HashAggregate" in single and "SinglePartition" not in single
+
+
+def test_only_the_latest_fetches_are_parsed(spark):
+    # Below each pass over HTML, a semi-join leaves out superseded fetches.
+    plan = planned(crawl.job_rows(spark, data_dir("sf0.01")))
+    assert re.findall("MapInArrow|LeftSemi", plan) == ["MapInArrow", "LeftSemi"] * 2
