@@ -65,7 +65,9 @@ class PrefixCounter:
         self.edge = cache(self._edge)
         self.fits: dict[tuple[str, str], bool] = {}
         self.pieces: dict[str, list[int]] = {}
-        self.memo = ChunkMemo(lambda chunks: [self._steps(c) for c in chunks])
+        #: The bytes, counts and last tokens of the piece merged last.
+        self.merged: tuple[str, list[int], list[str]] = "", [0], [""]
+        self.memo = ChunkMemo(self._learn)
 
     def _edge(self, token: str, side: int) -> list[tuple[str, float]]:
         """The pieces that stood at one end of a token while it was merged,
@@ -102,10 +104,19 @@ class PrefixCounter:
     def _merge(self, piece: str) -> list[int]:
         data = piece.encode()
         text, n = data.decode("latin-1"), len(data)
-        counts, last = [0] * (n + 1), [""] * (n + 1)
+        before, counts, last = self.merged
+        same = 0
+        for a, b in zip(text, before):
+            if a != b:
+                break
+            same += 1
+        # What the piece before this one began with is known.
+        counts, last = counts[: same + 1], last[: same + 1]
+        self.merged = text, counts, last
         tokens, longest, fits = self.tokens, self.longest, self.fits
-        for end in range(1, n + 1):
-            for start in range(end - longest if end > longest else 0, end):
+        for end in range(same + 1, n + 1):
+            # Only one token fits, and most are short.
+            for start in range(end - 1, end - longest - 1 if end > longest else -1, -1):
                 token = text[start:end]
                 if token in tokens:
                     if start:
@@ -115,7 +126,8 @@ class PrefixCounter:
                             fit = fits[pair] = self._fits(*pair)
                         if not fit:
                             continue
-                    last[end], counts[end] = token, counts[start] + 1
+                    last.append(token)
+                    counts.append(counts[start] + 1)
                     break
         if n == len(piece):
             return counts[1:]
@@ -150,8 +162,16 @@ class PrefixCounter:
             begin, before = found.end(), out[-1]
         return out + [before + c for c in self._plain(text[begin:])]
 
+    def _learn(self, chunks: list[str]) -> list[bytes]:
+        """The steps of each chunk, worked out in order of text, so that
+        neighbours share their beginnings."""
+        steps = {chunk: self._steps(chunk) for chunk in sorted(set(chunks))}
+        return [steps[chunk] for chunk in chunks]
+
     def _steps(self, chunk: str) -> bytes:
-        counts = self.counts(chunk)
+        # A word of letters is one piece.
+        word = chunk[1:].isalpha() and chunk[0] == " " and not self.cut.search(chunk)
+        counts = self._merge(chunk) if word else self.counts(chunk)
         return array("i", map(sub, counts, [0, *counts])).tobytes()
 
     def table(self, texts: list[str]) -> list[np.ndarray]:
