@@ -2,9 +2,10 @@
 
 Words become templates: numbers, names and units turn into typed placeholders,
 all else is lower-cased without punctuation. Windows of template words are
-hashed and joined with those of the benchmark. A document holds an item if
-enough windows follow each other as they do in the item, and if the slots agree:
-each name, number or unit of the item stands for the same one throughout."""
+hashed and joined with those of the benchmark. Where enough of them match, the
+words are compared one by one. A document holds an item if it repeats 13 words in a
+row, or if as many fit the template and each name or unit of the item stands
+for the same one as long as the words go on to fit."""
 
 from __future__ import annotations
 
@@ -64,11 +65,40 @@ def _sent(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.limit(SMALL + 1).count() <= SMALL else table
 
 
+def _compared(pair: Column) -> Column:
+    """A word of an item (a) and the one in its place (b): whether they are the
+    same, whether they fit one template, and the values to compare elsewhere."""
+    a, b, kind = _value(pair["a"]), _value(pair["b"]), _units(_template(pair["a"]))
+    return F.struct(
+        (a == b).alias("same"),
+        ((a == b) | (kind == _units(_template(pair["b"])))).alias("fits"),
+        kind.isin("<name>", "<unit>").alias("lasting"),
+        a.alias("asked"),
+        F.concat_ws(" ", a, b).alias("both"),
+    )
+
+
+def _runs(pairs: Column, field: str, least: Column) -> Column:
+    """The unbroken runs of at least so many pairs for which field is true."""
+    places = F.filter(F.transform(pairs, lambda p, i: F.when(~p[field], i)), lambda i: i.isNotNull())
+    breaks = F.array(F.concat(F.array(F.lit(-1)), places, F.array(F.size(pairs))))
+    gaps = F.transform(breaks, lambda b: F.transform(b, lambda at, i: F.struct(at.alias("at"), (F.get(b, i + 1) - at - 1).alias("size"))))[0]
+    return F.transform(F.filter(gaps, lambda g: g["size"] >= least), lambda g: F.slice(pairs, g["at"] + 2, g["size"]))
+
+
+def _consistent(run: Column) -> Column:
+    """Whether each name and unit of the item has one counterpart in a run.
+    Numbers are free, as equal ones may be so by chance."""
+    lasting = F.filter(run, lambda p: p["lasting"])
+    distinct = lambda field: F.size(F.array_distinct(F.transform(lasting, lambda p: p[field])))
+    return distinct("asked") == distinct("both")
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Which documents hold which items of benchmark (item_id, text).
 
-    One row per pair: id_column, item_id, n_windows (of the item, found in a
-    row) and n_changed (slots whose value differs from the item's). Whole texts are
+    One row per pair: id_column, item_id, n_windows (of the item, found at one
+    distance) and n_changed (different slots whose value isn't the item's). Whole texts are
     searched. Null and empty texts hold nothing; items of fewer than
     WINDOW + IN_A_ROW - 1 words must be found whole, and those of fewer than
     WINDOW words are too short to be told from ordinary phrases and are never
@@ -86,26 +116,23 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     items = spark.read.parquet(f"{path}/items")
     needed = items.groupBy("item_id").agg(F.least(F.count_distinct("place"), F.lit(IN_A_ROW)).alias("needed"))
     found = _windows(texts).join(_sent(items), "hash")
-    shifts = found.groupBy("id", "item_id", (F.col("at") - F.col("place")).alias("shift")).agg(
-        F.count_distinct("place").alias("n_windows"), F.min("place").alias("first"), F.max("place").alias("last")
-    )
+    shifts = found.groupBy("id", "item_id", (F.col("at") - F.col("place")).alias("shift")).agg(F.count_distinct("place").alias("n_windows"))
     shifts.join(needed, "item_id").where("n_windows >= needed").drop("needed").write.parquet(f"{path}/candidates")
     candidates = spark.read.parquet(f"{path}/candidates")
-    # What stands in the item's and the document's slots, word by word.
+    # What stands in the item and in the document, word by word.
     there = texts.join(_sent(candidates), "id").select("*", words(F.col("text")).alias("words")).drop("text")
     both = there.join(asked.select(F.col("id").alias("item_id"), words(F.col("text")).alias("asked")), "item_id")
-    length = F.col("last") - F.col("first") + WINDOW
-    slots = F.arrays_zip(
-        F.slice("asked", F.col("first") + 1, length).alias("a"), F.slice("words", F.col("first") + F.col("shift") + 1, length).alias("b")
+    begin = F.greatest(F.lit(0), -F.col("shift"))
+    length = F.least(F.size("asked"), F.size("words") - F.col("shift")) - begin
+    zipped = F.arrays_zip(F.slice("asked", begin + 1, length).alias("a"), F.slice("words", begin + F.col("shift") + 1, length).alias("b"))
+    compared = both.select("id", "item_id", "n_windows", F.least(F.size("asked"), F.lit(WINDOW + IN_A_ROW - 1)).alias("least"), F.transform(zipped, _compared).alias("pairs"))
+    held = F.filter(
+        _runs(F.col("pairs"), "fits", F.col("least")), lambda run: _consistent(run) | (F.size(_runs(run, "same", F.col("least"))) > 0)
     )
-    is_slot = lambda p: _units(_template(p["a"])).startswith("<")
-    pairs = F.transform(F.filter(slots, is_slot), lambda p: F.struct(_value(p["a"]).alias("a"), _value(p["b"]).alias("b")))
-    judged = both.select("id", "item_id", "n_windows", F.array_distinct(pairs).alias("pairs"))
-    distinct = lambda field: F.size(F.array_distinct(F.col("pairs")[field]))
-    consistent = (distinct("a") == F.size("pairs")) & (distinct("b") == F.size("pairs"))
-    changed = F.size(F.filter("pairs", lambda p: p["a"] != p["b"]))
+    changed = F.size(F.array_distinct(F.transform(F.filter(F.flatten("held"), lambda p: ~p["same"]), lambda p: p["both"])))
     return (
-        judged.where(consistent)
+        compared.select("id", "item_id", "n_windows", held.alias("held"))
+        .where(F.size("held") > 0)
         .groupBy(F.col("id").alias(id_column), "item_id")
         .agg(F.max("n_windows").alias("n_windows"), F.min(changed).alias("n_changed"))
     )
