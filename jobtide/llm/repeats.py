@@ -13,11 +13,16 @@ windows have equal anchors, so whatever repeats meets under one anchor.
 3. Blocks send the text of those, and a finder compares them window by window.
 4. Blocks apply both answers to their documents.
 
+Where many documents share a passage but go on differently, its last anchors would
+gather a context from each. Such crowded anchors are counted beforehand, and their
+windows are filed one by one under their own hashes: what doesn't recur stays
+alone, and what does is one entry a block.
+
 Only hashes, answers and disputed contexts travel; texts are shuffled once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -32,6 +37,9 @@ GRAM = 16
 #: fifty bytes of memory per byte. There are as many buckets as blocks, so with
 #: larger executors and corpora larger blocks mean fewer and longer messages.
 BLOCK_BYTES = 5_000_000
+#: Different contexts up to which an anchor keeps them together. Those that are
+#: alone in a block's worth of text aren't counted.
+CROWDED = 1_000
 #: Bytes kept of an anchor's and a context's hash, besides the bucket.
 ANCHOR_BYTES, CONTEXT_BYTES = 5, 6
 
@@ -110,18 +118,62 @@ def _unpack(data: bytes, width: int) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
+def _split(found: tuple[np.ndarray, ...], crowded: np.ndarray, values: np.ndarray, window: int, block: int) -> tuple[np.ndarray, ...]:
+    """contexts() with those of crowded anchors as single windows. Their
+    hashes differ between blocks, so that their texts are asked for and compared."""
+    anchor, _, first, count = found
+    many = np.isin(anchor, crowded)
+    if not many.any():
+        return found
+    sizes = count[many]
+    at = np.repeat(first[many] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    own = span_hashes(values, at, at + window)
+    single = (_mixed(own) & ~np.uint64(63), _mixed(own + np.uint64(block + 1)), at, np.ones(len(at), "i8"))
+    return tuple(np.concatenate([old[~many], new]) for old, new in zip(found, single, strict=True))
+
+
+def _crowded(rows: DataFrame, units: Units, window: int) -> np.ndarray:
+    """Anchors with more than CROWDED different contexts. Counts are summed up
+    per block's worth of text before they are shuffled."""
+
+    def tally(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        anchor, context = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.lexsort((context, anchor))
+        anchor, context = anchor[order], context[order]
+        new = np.ones(len(order), bool)
+        new[1:] = (np.diff(anchor) != 0) | (np.diff(context) != 0)
+        anchors, n = np.unique(anchor[new], return_counts=True)
+        return pa.record_batch([pa.array(anchors[n > 1].view("i8")), pa.array(n[n > 1].astype("i8"))], names=["anchor", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
+        for batch in batches:
+            for text in batch.column("text"):
+                data = text.as_py()
+                found.append(contexts(units.values(data), window)[:2])
+                size += len(data)
+                if size >= BLOCK_BYTES:
+                    yield tally(found)
+                    found, size = [], 0
+        if found:
+            yield tally(found)
+
+    counts = rows.select("text").mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    return np.array(sorted(r.anchor for r in counts.where(F.col("n") > CROWDED).select("anchor").collect()), "i8").view("u8")
+
+
 class _Block:
     """The documents of a block and their contexts. Different contexts are
     numbered by bucket, anchor and hash, so every reading numbers them alike."""
 
-    def __init__(self, table: pa.Table, units: Units, window: int, buckets: int):
+    def __init__(self, table: pa.Table, units: Units, window: int, buckets: int, crowded: np.ndarray):
         self.ids = table.column("id").combine_chunks().fill_null(-(2**63)).to_numpy()
         self.texts = table.column("text").to_pylist()
-        sizes, found = [], []
+        sizes, found, number = [], [], table.column("block")[0].as_py()
         for text in self.texts:
             values = units.values(text)
             sizes.append(len(values))
-            found.append(contexts(values, window))
+            found.append(_split(contexts(values, window), crowded, values, window, number) if len(crowded) else contexts(values, window))
         self.sizes = np.array(sizes, "i8")
         anchor, context, self.first, self.count = (np.concatenate(x) for x in zip(*found, strict=True))
         self.row = np.repeat(np.arange(len(found)), [len(x[0]) for x in found])
@@ -192,10 +244,11 @@ def without_repeats(docs: DataFrame, units: Units, window: int, finder: Finder,
     rows = docs.select(docs[id_column].cast("long").alias("id"), F.coalesce(docs[text_column], F.lit("")).cast("binary").alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-total // BLOCK_BYTES) or 1
+    crowded = _crowded(rows, units, window)
     read = rows.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), "id", "text").groupBy("block")
 
     def send(table: pa.Table) -> pa.Table:
-        block, number = _Block(table, units, window, blocks), table.column("block")[0].as_py()
+        block, number = _Block(table, units, window, blocks, crowded), table.column("block")[0].as_py()
         out = []
         for bucket, part in block.buckets():
             low = int(block.id[part].min())
@@ -207,7 +260,7 @@ def without_repeats(docs: DataFrame, units: Units, window: int, finder: Finder,
     def supply(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(table):
             return _table([], TEXTS)
-        block, number = _Block(table, units, window, blocks), table.column("block")[0].as_py()
+        block, number = _Block(table, units, window, blocks, crowded), table.column("block")[0].as_py()
         asked, out = block.answers(answers, 0, "u1") == ASKED, []
         for bucket, part in block.buckets():
             chosen = np.flatnonzero(asked[part]) + part.start
@@ -234,7 +287,7 @@ def without_repeats(docs: DataFrame, units: Units, window: int, finder: Finder,
         out = pa.schema([("id", pa.int64()), ("n_units", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
         if not len(table):
             return out.empty_table()
-        block = _Block(table, units, window, blocks)
+        block = _Block(table, units, window, blocks, crowded)
         answer = block.answers(answers, 0, "u1")
         bits = np.zeros(len(answer), "<u8")
         bits[answer == ASKED] = block.answers(answers, 1, "<u8")

@@ -1,8 +1,9 @@
 import re
 
+import numpy as np
 import pytest
 
-from jobtide.llm import repeats
+from jobtide.llm import phrase_dedup, repeats, suffix_dedup
 from jobtide.llm.phrase_dedup import remove_phrases
 from jobtide.llm.suffix_dedup import remove_copies
 
@@ -52,5 +53,26 @@ def test_copies_and_phrases_match_brute_force(spark, documents, rows, monkeypatc
     assert sorted((*r[:4], bytes(r.kept)) for r in got) == expected
 
 
+def test_a_shared_passage_with_many_endings_is_dealt_out(documents, prose, monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(repeats, "CROWDED", 30)
+    shared = prose(1, 70)
+    rows = [(i, f"{prose(i + 9, 12)} {shared} {prose(i + 999, 60)}") for i in range(300)]
+
+    def bounded(find):
+        def check(texts, anchors, ids):
+            assert np.unique(anchors, return_counts=True)[1].max() <= 60
+            return find(texts, anchors, ids)
+
+        return check
+
+    for units, finder, cut, join in (
+        (suffix_dedup.BYTES, suffix_dedup._earlier_copies(50), str.encode, bytes),
+        (phrase_dedup.WORDS, phrase_dedup._earlier_phrases(50), WORD.findall, lambda w: " ".join(w).encode()),
+    ):
+        got = repeats.without_repeats(documents(rows), units, 50, bounded(finder)).collect()
+        assert sorted((*r[:4], bytes(r.kept)) for r in got) == left_over([(i, cut(t)) for i, t in rows], 50, join)
+
+
 def test_an_empty_table_stays_empty(documents):
     assert remove_copies(documents([])).count() == remove_phrases(documents([])).count() == 0
