@@ -5,18 +5,19 @@ all else is lower-cased without punctuation. Windows of template words are
 hashed and joined with those of the benchmark. Where enough of them match, the
 words are compared one by one. A document holds an item if it repeats 13 words in a
 row, or if as many fit the template and each name or unit of the item stands
-for the same one as long as the words go on to fit."""
+for the same one as long as the words go on to fit. Where an item has hardly any plain
+words, such as a list of names, only the words themselves count."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobtide.llm.words import words
 from jobtide.session import run_folder
 from jobtide.sources.tables import read_table
 
-#: Template words per window, and how many of them must be plain words.
+#: Template words per window, and how many of them must be plain words; others are compared literally.
 WINDOW, PLAIN = 8, 3
 #: Windows in a row that an item must share with a document: 13 words.
 IN_A_ROW = 6
@@ -48,16 +49,34 @@ def _units(template: Column) -> Column:
     return F.when(template.isin(UNITS), "<unit>").otherwise(template)
 
 
-def _windows(texts: DataFrame, least_plain: int = 0) -> DataFrame:
-    """id, at and hash of each window of texts (id, text)."""
-    rows = texts.select("id", F.transform(words(F.col("text")), lambda w: _template(w)).alias("plain"))
-    rows = rows.select("id", F.transform("plain", _units).alias("t"))
+def _windows(texts: DataFrame) -> DataFrame:
+    """id, at and hash of each window of texts (id, text), and whether it is
+    literal: with fewer than PLAIN plain words, the words themselves are hashed."""
+    rows = texts.select("id", words(F.col("text")).alias("words"))
+    rows = rows.select("id", F.transform("words", lambda w: _units(_template(w))).alias("t"), F.transform("words", _value).alias("v"))
+    rows = rows.select("*", F.transform("t", lambda w: w.startswith("<").cast("int")).alias("slots"))
     last = F.size("t") - WINDOW
-    hashes = F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.col("t")[i + k] for k in range(WINDOW)])))
-    if least_plain:
-        plain = lambda i: F.size(F.filter(F.slice("t", i + 1, WINDOW), lambda w: ~w.startswith("<")))
-        hashes = F.transform(hashes, lambda h, i: F.when(plain(i) >= least_plain, h))
-    return rows.select("id", F.posexplode(hashes).alias("at", "hash")).where("hash is not null")
+    of = lambda field, i: [F.col(field)[i + k] for k in range(WINDOW)]
+
+    def window(i: Column) -> Column:
+        literal = sum(of("slots", i), F.lit(0)) > WINDOW - PLAIN
+        return F.struct(F.when(literal, F.xxhash64(*of("v", i))).otherwise(F.xxhash64(*of("t", i))).alias("hash"), literal.alias("literal"))
+
+    found = F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), window))
+    return rows.select("id", F.posexplode(found).alias("at", "window")).select("id", "at", "window.*")
+
+
+def _needed(items: DataFrame) -> DataFrame:
+    """Per item, how many windows match at least wherever IN_A_ROW in a row do,
+    or all of a shorter item. Literal ones may not, as names can be replaced."""
+    item = Window.partitionBy("item_id")
+    row = item.orderBy("place").rangeBetween(0, IN_A_ROW - 1)
+    counted = items.select(
+        "item_id", "place", F.max("place").over(item).alias("last"), F.sum((~F.col("literal")).cast("int")).over(row).alias("free"), F.count("*").over(row).alias("all")
+    )
+    whole = (F.col("place") == 0) | (F.col("place") + IN_A_ROW - 1 <= F.col("last"))
+    least = F.least(F.when(F.col("free") > 0, F.col("free")).otherwise(F.col("all")), F.lit(IN_A_ROW))
+    return counted.where(whole).groupBy("item_id").agg(F.min(least).alias("needed"))
 
 
 def _sent(table: DataFrame) -> DataFrame:
@@ -73,6 +92,7 @@ def _compared(pair: Column) -> Column:
         (a == b).alias("same"),
         ((a == b) | (kind == _units(_template(pair["b"])))).alias("fits"),
         kind.isin("<name>", "<unit>").alias("lasting"),
+        (~kind.startswith("<")).alias("plain"),
         a.alias("asked"),
         F.concat_ws(" ", a, b).alias("both"),
     )
@@ -87,11 +107,11 @@ def _runs(pairs: Column, field: str, least: Column) -> Column:
 
 
 def _consistent(run: Column) -> Column:
-    """Whether each name and unit of the item has one counterpart in a run.
-    Numbers are free, as equal ones may be so by chance."""
+    """Whether each name and unit of the item has one counterpart in a run that
+    has plain words to tell it by. Numbers are free, as equal ones may be so by chance."""
     lasting = F.filter(run, lambda p: p["lasting"])
     distinct = lambda field: F.size(F.array_distinct(F.transform(lasting, lambda p: p[field])))
-    return distinct("asked") == distinct("both")
+    return (distinct("asked") == distinct("both")) & (F.size(F.filter(run, lambda p: p["plain"])) >= PLAIN)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -112,10 +132,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     texts = docs.where(docs[id_column].isNotNull()).select(docs[id_column].alias("id"), docs[text_column].alias("text"))
     path = run_folder(spark, "contamination")
     asked = benchmark.where("item_id is not null").select(F.col("item_id").alias("id"), "text")
-    _windows(asked, PLAIN).select(F.col("id").alias("item_id"), F.col("at").alias("place"), "hash").distinct().write.parquet(f"{path}/items")
+    _windows(asked).select(F.col("id").alias("item_id"), F.col("at").alias("place"), "hash", "literal").distinct().write.parquet(f"{path}/items")
     items = spark.read.parquet(f"{path}/items")
-    needed = items.groupBy("item_id").agg(F.least(F.count_distinct("place"), F.lit(IN_A_ROW)).alias("needed"))
-    found = _windows(texts).join(_sent(items), "hash")
+    needed = _needed(items)
+    found = _windows(texts).drop("literal").join(_sent(items.drop("literal")), "hash")
     shifts = found.groupBy("id", "item_id", (F.col("at") - F.col("place")).alias("shift")).agg(F.count_distinct("place").alias("n_windows"))
     shifts.join(needed, "item_id").where("n_windows >= needed").drop("needed").write.parquet(f"{path}/candidates")
     candidates = spark.read.parquet(f"{path}/candidates")
