@@ -49,18 +49,21 @@ def _units(template: Column) -> Column:
     return F.when(template.isin(UNITS), "<unit>").otherwise(template)
 
 
-def _windows(texts: DataFrame) -> DataFrame:
-    """id, at and hash of each window of texts (id, text), and whether it is
+def _windows(texts: DataFrame, kinds: bool = False) -> DataFrame:
+    """id, at and hash of each window of texts (id, text), and with kinds whether it is
     literal: with fewer than PLAIN plain words, the words themselves are hashed."""
     rows = texts.select("id", words(F.col("text")).alias("words"))
-    rows = rows.select("id", F.transform("words", lambda w: _units(_template(w))).alias("t"), F.transform("words", _value).alias("v"))
+    rows = rows.select("id", "words", F.transform("words", _template).alias("plain"))
+    rows = rows.select("id", "words", F.transform("plain", _units).alias("t"))
     rows = rows.select("*", F.transform("t", lambda w: w.startswith("<").cast("int")).alias("slots"))
     last = F.size("t") - WINDOW
     of = lambda field, i: [F.col(field)[i + k] for k in range(WINDOW)]
 
     def window(i: Column) -> Column:
         literal = sum(of("slots", i), F.lit(0)) > WINDOW - PLAIN
-        return F.struct(F.when(literal, F.xxhash64(*of("v", i))).otherwise(F.xxhash64(*of("t", i))).alias("hash"), literal.alias("literal"))
+        # Few windows are literal, so their words are only prepared here.
+        hashed = F.when(literal, F.xxhash64(*map(_value, of("words", i)))).otherwise(F.xxhash64(*of("t", i)))
+        return F.struct(hashed.alias("hash"), *[literal.alias("literal")] * kinds)
 
     found = F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), window))
     return rows.select("id", F.posexplode(found).alias("at", "window")).select("id", "at", "window.*")
@@ -132,10 +135,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     texts = docs.where(docs[id_column].isNotNull()).select(docs[id_column].alias("id"), docs[text_column].alias("text"))
     path = run_folder(spark, "contamination")
     asked = benchmark.where("item_id is not null").select(F.col("item_id").alias("id"), "text")
-    _windows(asked).select(F.col("id").alias("item_id"), F.col("at").alias("place"), "hash", "literal").distinct().write.parquet(f"{path}/items")
+    _windows(asked, kinds=True).select(F.col("id").alias("item_id"), F.col("at").alias("place"), "hash", "literal").distinct().write.parquet(f"{path}/items")
     items = spark.read.parquet(f"{path}/items")
     needed = _needed(items)
-    found = _windows(texts).drop("literal").join(_sent(items.drop("literal")), "hash")
+    found = _windows(texts).join(_sent(items.drop("literal")), "hash")
     shifts = found.groupBy("id", "item_id", (F.col("at") - F.col("place")).alias("shift")).agg(F.count_distinct("place").alias("n_windows"))
     shifts.join(needed, "item_id").where("n_windows >= needed").drop("needed").write.parquet(f"{path}/candidates")
     candidates = spark.read.parquet(f"{path}/candidates")
