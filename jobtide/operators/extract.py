@@ -55,7 +55,7 @@ def posted_date(doc) -> str:
         value = json.loads(script.raw_text())["datePosted"]
         if not isinstance(value, str) or not _POSTED.fullmatch(value):
             return ""
-        return datetime(*(int(g) for g in _POSTED.fullmatch(value).groups())).strftime("%Y-%m-%dT%H:%M:%S+00:00")
+        return datetime(*(int(g) for g in _POSTED.fullmatch(value).groups())).isoformat() + "+00:00"
     except Exception:
         return ""
 

@@ -8,6 +8,7 @@ content is raw text."""
 
 from __future__ import annotations
 
+from collections import Counter
 from html import escape
 from html.parser import HTMLParser
 
@@ -97,6 +98,8 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("#document", {}, None)
         self.current = self.root
+        #: Open elements by name, so that an end tag without one costs nothing.
+        self.open: Counter[str] = Counter()
 
     def handle_starttag(self, tag, attrs):
         values: dict[str, str | None] = {}
@@ -106,18 +109,18 @@ class _TreeBuilder(HTMLParser):
         self.current.children.append(node)
         if tag not in VOID_ELEMENTS:
             self.current = node
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         values = {k: v for k, v in attrs}
         self.current.children.append(Element(tag, values, self.current))
 
     def handle_endtag(self, tag):
-        node = self.current
-        while node is not None and node is not self.root:
-            if node.tag == tag:
-                self.current = node.parent
-                return
-            node = node.parent
+        closed = None
+        while self.open[tag] and closed != tag:
+            closed = self.current.tag
+            self.open[closed] -= 1
+            self.current = self.current.parent
 
     def parse_marked_section(self, i, report=1):
         """Sections of unknown kinds are comments, as browsers take them."""

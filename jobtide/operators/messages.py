@@ -26,11 +26,13 @@ def utf8_text(c: Column) -> Column:
 
 
 def is_one_object(text: Column) -> Column:
-    """Whether text may be a single JSON object: it begins as one and nothing
-    follows it. JSON readers stop after the first value, so the text is
-    counted as the inside of an array."""
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & alone, F.lit(False))
+    """Whether text is a single JSON object: it begins as one and nothing but
+    white space follows it. JSON readers stop after the first value, so the
+    text is put into an array before a mark that depends on it: only behind
+    one whole value is the mark found in second place."""
+    mark = F.xxhash64(text).cast("string")
+    second = F.get_json_object(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "$[1]")
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & (second == mark), F.lit(False))
 
 
 def decode_messages(topic: DataFrame) -> DataFrame:
@@ -46,29 +48,24 @@ def decode_messages(topic: DataFrame) -> DataFrame:
 
 
 def _parse(decoded: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame:
-    # The parse runs inside a one-element generator. Filters on the parsed
-    # fields (such as reject reasons) cannot be pushed below a generator, so
-    # the optimizer does not copy from_json into every predicate that uses
-    # a field, and each record is parsed once.
+    # The parse and the check run inside a one-element generator. Filters on
+    # the parsed fields (such as reject reasons) cannot be pushed below a
+    # generator, so the optimizer does not copy either into every predicate
+    # that uses a field, and each record is read once.
+    fields = T.StructType(schema.fields + [T.StructField(_CORRUPT, T.StringType())])
     parsed = decoded.select(
         *keep,
         F.col("value"),
         F.explode(
             F.array(
-                F.from_json(
-                    "value",
-                    T.StructType(schema.fields + [T.StructField(_CORRUPT, T.StringType())]),
-                    JSON_OPTIONS,
+                F.struct(
+                    F.from_json("value", fields, JSON_OPTIONS).alias("message"),
+                    is_one_object(F.col("value")).alias("is_object"),
                 )
             )
         ).alias("_p"),
     )
-    p = F.col("_p")
-    is_object = (
-        F.when(p.isNull() | ~is_one_object(F.col("value")), F.lit(False))
-        .when(p[_CORRUPT].isNull(), F.lit(True))
-        .otherwise(F.json_object_keys("value").isNotNull())
-    )
+    p, is_object = F.col("_p.message"), F.col("_p.is_object")
     blank = F.col("value").isNull() | (F.col("value") == F.lit(""))
     malformed = F.when(blank, F.lit(False)).otherwise(~is_object | p[_CORRUPT].isNotNull())
     return parsed.select(

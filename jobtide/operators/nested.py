@@ -3,11 +3,17 @@ one column per key."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: The most keys of a map that become columns unless they are named.
+MOST_KEYS = 10_000
+
+
 def _check_clash(existing: list[str], new: list[str]) -> None:
     taken = set(existing)
     for name in new:
@@ -63,12 +69,15 @@ def flatten_map(
     """Replace a map column by one column per key, named parent<sep>key,
     placed last and null where a row lacks the key.
 
-    Without keys, they are discovered with distinct_map_keys and sorted: one
-    row per key reaches the driver, as each becomes a column. A stream cannot discover keys this way and must pass them."""
+    Without keys, they are discovered with distinct_map_keys and sorted. As
+    each becomes a column, a map with more than MOST_KEYS is refused. A stream
+    cannot discover keys this way and must pass them."""
     if keys is None:
         if df.isStreaming:
             raise ValueError("a streaming map column needs explicit keys")
-        found = distinct_map_keys(df, column).collect()
+        found = distinct_map_keys(df, column).limit(MOST_KEYS + 1).collect()
+        if len(found) > MOST_KEYS:
+            raise ValueError(f"{column!r} has over {MOST_KEYS} keys; name those that should become columns")
         keys = sorted((r["key"] for r in found), key=lambda k: str(k))
     names = [f"{column}{sep}{k}" for k in keys]
     others = [c for c in df.columns if c != column]
@@ -80,8 +89,13 @@ def flatten_map(
     )
 
 
-def _is_complex(dt: T.DataType, with_arrays: bool) -> bool:
-    return isinstance(dt, (T.StructType, T.MapType)) or (with_arrays and isinstance(dt, T.ArrayType))
+def _leaves(value: Column, name: str, kind: T.DataType, sep: str) -> Iterator[tuple[str, Column, T.DataType]]:
+    """What is left of a value once its structs, at any depth, are columns."""
+    if not isinstance(kind, T.StructType):
+        yield name, value, kind
+        return
+    for field in kind.fields:
+        yield from _leaves(value[field.name], f"{name}{sep}{field.name}", field.dataType, sep)
 
 
 def flatten(
@@ -90,26 +104,27 @@ def flatten(
     arrays: str = "leading",
     map_keys: dict[str, list] | None = None,
 ) -> DataFrame:
-    """Flatten until no struct or map column is left.
+    """df without struct and map columns.
 
-    Structs are expanded in place, maps become one column per key. arrays
-    chooses what happens to array columns: "leading" explodes an array only
-    when it is the first complex column of the input (one level), "keep"
-    never explodes, and "all" explodes every array, so rows multiply."""
+    Structs are expanded in place, all their levels in one projection; maps
+    become one column per key. arrays chooses what happens to array columns:
+    "leading" explodes an array only when no struct or map stands before it in
+    the input (one level), "keep" never explodes, and "all" explodes every
+    array, so rows multiply."""
     if arrays not in ("leading", "keep", "all"):
         raise ValueError(f"unknown arrays mode {arrays!r}")
-    map_keys = map_keys or {}
-    first = True
-    while True:
-        with_arrays = arrays == "all" or (arrays == "leading" and first)
-        pending = [f for f in df.schema.fields if _is_complex(f.dataType, with_arrays)]
-        if not pending:
-            return df
-        field = pending[0]
-        if isinstance(field.dataType, T.StructType):
-            df = flatten_struct(df, field.name, sep, placement="in_place")
-        elif isinstance(field.dataType, T.ArrayType):
-            df = explode_array(df, field.name)
-        else:
-            df = flatten_map(df, field.name, sep, keys=map_keys.get(field.name))
-        first = False
+    if arrays == "leading":
+        nested = [f for f in df.schema.fields if isinstance(f.dataType, (T.StructType, T.MapType, T.ArrayType))]
+        if nested and isinstance(nested[0].dataType, T.ArrayType):
+            df = explode_array(df, nested[0].name)
+    leaves = [leaf for f in df.schema.fields for leaf in _leaves(F.col(f"`{f.name}`"), f.name, f.dataType, sep)]
+    _check_clash([], [name for name, _, _ in leaves])
+    flat = df.select(*[value.alias(name) for name, value, _ in leaves])
+    maps = [name for name, _, kind in leaves if isinstance(kind, T.MapType)]
+    lists = [name for name, _, kind in leaves if arrays == "all" and isinstance(kind, T.ArrayType)]
+    for name in maps:
+        flat = flatten_map(flat, name, sep, (map_keys or {}).get(name))
+    for name in lists:
+        flat = explode_array(flat, name)
+    # Map values and array elements may be nested themselves.
+    return flatten(flat, sep, "all" if arrays == "all" else "keep", map_keys) if maps or lists else flat

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from jobtide.session import checkpoint_root
 
 
-def with_rank(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
-    """df plus an int column name: each row's 1-based place under order,
+def with_rank(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None, kind: str = "int") -> DataFrame:
+    """df plus a column name of the given integer kind: each row's 1-based place under order,
     which must be a total order for the rank to be fixed.
 
     partitions is how many ranges are sorted; by default the session's
@@ -38,4 +38,4 @@ def with_rank(df: DataFrame, order: list[Column], name: str = "rank", partitions
     ).fillna(0, subset=["_off"])
     # One row per partition: a bounded broadcast.
     ranked = sorted_rows.join(F.broadcast(offsets), "_pid")
-    return ranked.withColumn(name, (F.col("_off") + F.col("_idx") + 1).cast("int")).drop("_pid", "_mid", "_idx", "_off")
+    return ranked.withColumn(name, (F.col("_off") + F.col("_idx") + 1).cast(kind)).drop("_pid", "_mid", "_idx", "_off")

@@ -7,6 +7,8 @@ depend on how rows are spread over partitions."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -142,10 +144,10 @@ def preview(df: DataFrame, n: int = 10) -> DataFrame:
     return df.limit(n)
 
 
-def _simple_lower(c: Column) -> Column:
+def simple_lower(c: Column) -> Column:
     """Lower case, each character on its own: lower() would turn a dotted
     capital I into two characters and a capital sigma by its place in the word."""
-    return F.lower(F.translate(c, "\u0130\u03a3", "i\u03c3"))
+    return F.lower(F.replace(F.replace(c, F.lit("\u0130"), F.lit("i")), F.lit("\u03a3"), F.lit("\u03c3")))
 
 
 def keyword_search(
@@ -158,13 +160,32 @@ def keyword_search(
     The columns are searched as if joined with new lines, with null as
     empty; a term never matches across two columns. An empty term list
     keeps every row."""
-    condition = F.lit(True)
-    for term in terms:
-        needle = _simple_lower(F.lit(term))
-        hit = F.lit(False)
-        for c in columns:
-            hit = hit | F.coalesce(_simple_lower(F.col(c)).contains(needle), F.lit(False))
-        if term == "":
-            hit = F.lit(True)
-        condition = condition & hit
-    return jobs.where(condition)
+    needles = [simple_lower(F.lit(term)) for term in terms if term]
+    if not needles:
+        return jobs
+
+    def found(texts: Column) -> Column:
+        return reduce(and_, [reduce(or_, [texts[i].contains(n) for i in range(len(columns))]) for n in needles])
+
+    # The texts are bound to a name, so that each is lower-cased once and not for every term.
+    lowered = F.array(*[simple_lower(F.coalesce(F.col(c), F.lit(""))) for c in columns])
+    return jobs.where(F.exists(F.array(lowered), found))
+
+
+def search_yield(searches: DataFrame, jobs: DataFrame) -> DataFrame:
+    """What each search brought: jobs with an id, distinct postings, and
+    postings that no earlier search has. Searches come in order of search_dt,
+    null last, then search_id; a posting belongs to the first that found it."""
+    place = F.struct(F.col("search_dt").isNull(), "search_dt", "search_id").alias("place")
+    # One row per search and posting, however often a search saw it.
+    seen = jobs.join(searches.select("search_id"), "search_id", "left_semi").groupBy("search_id", "job_url").agg(F.count("job_id").alias("jobs"))
+    found = seen.groupBy("search_id").agg(F.sum("jobs").alias("jobs"), F.count("job_url").alias("postings"))
+    first = seen.where("job_url is not null").join(searches.select("search_id", place), "search_id").groupBy("job_url").agg(F.min("place").alias("place"))
+    new = first.groupBy(F.col("place.search_id").alias("search_id")).agg(F.count(F.lit(1)).alias("new_postings"))
+    counts = ["jobs", "postings", "new_postings"]
+    return (
+        searches.select("search_id", "search_dt", "keywords", "search_location", "on_site_remote")
+        .join(found, "search_id", "left")
+        .join(new, "search_id", "left")
+        .fillna(0, subset=counts)
+    )

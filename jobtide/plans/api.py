@@ -3,16 +3,19 @@ to topics, and the load of accepted job messages."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.operators import envelope
 from jobtide.operators.messages import utf8_text
-from jobtide.schemas import CURATED_JOBS_SCHEMA
+from jobtide.schemas import CURATED_JOBS_SCHEMA, TOPIC_SCHEMA
 from jobtide.session import run_folder
+from jobtide.sources.files import children
 from jobtide.sources.tables import ensure_table, read_curated, read_table
-from jobtide.sources.topics import publish_files, topic_records
-from jobtide.streaming.ingest import JOB, LoadTarget, load_batch
+from jobtide.sources.topics import publish_files, read_published, topic_records
+from jobtide.streaming.ingest import JOB, LoadSpec, LoadTarget, run_loads
 
 # Topic names used when none are given.
 JOB_TOPIC = "postings.jobs.v1"
@@ -138,8 +141,7 @@ def accept_requests(requests: DataFrame, run: str) -> DataFrame:
 
 def _publish(accepted: DataFrame, run: str, job_topic: str, search_topic: str) -> str:
     path = f"{run}/topics"
-    records = topic_records(accepted, {"job": job_topic, "search": search_topic}, keep=REQUEST_ORDER)
-    publish_files(records.withColumnRenamed("received_at", "timestamp"), path, ["timestamp", "request_id"])
+    publish_files(topic_records(accepted, {"job": job_topic, "search": search_topic}, keep=REQUEST_ORDER), path, REQUEST_ORDER)
     return path
 
 
@@ -161,15 +163,29 @@ def route_to_topics(spark: SparkSession, tables: str, job_topic: str = JOB_TOPIC
     return topic_records(accepted, {"job": job_topic, "search": search_topic}, keep=["request_id"])
 
 
+def topic_readback(spark: SparkSession, tables: str, job_topic: str = JOB_TOPIC, search_topic: str = SEARCH_TOPIC) -> DataFrame:
+    """Accepted messages published to both topics, and every record that a
+    stream over them then reads from the start."""
+    run = run_folder(spark, "readback")
+    topics = _publish(accept_requests(_requests(spark, tables), run), run, job_topic, search_topic)
+    for name in (job_topic, search_topic):
+        if not children(spark, topics):
+            continue
+        stream = read_published(spark, topics, name).writeStream.format("parquet").option("checkpointLocation", f"{run}/checkpoints/{name}")
+        stream.trigger(availableNow=True).start(f"{run}/read/{name}").awaitTermination()
+    found = [spark.read.schema(TOPIC_SCHEMA).parquet(f"{run}/read/{name}") for name in children(spark, f"{run}/read")]
+    return reduce(DataFrame.unionByName, found, spark.createDataFrame([], TOPIC_SCHEMA))
+
+
 def api_to_curated_jobs(spark: SparkSession, tables: str, job_topic: str = JOB_TOPIC) -> DataFrame:
-    """Accepted job envelopes loaded into a new curated jobs table whose
-    history is loaded_jobs, in the order requests were received. The load
-    is the streams' batch step, with (received_at, request_id) as the
-    delivery order; it also keeps the job records it rejects."""
+    """Accepted job envelopes published to the job topic and loaded from there
+    into a new curated jobs table whose history is loaded_jobs. The topic keeps
+    the order in which requests were received."""
     run = run_folder(spark, "api-jobs")
     accepted = accept_requests(_requests(spark, tables), run).where(F.col("record_type") == F.lit("job"))
-    _publish(accepted, run, job_topic, SEARCH_TOPIC)
+    topics = _publish(accepted, run, job_topic, SEARCH_TOPIC)
     target = LoadTarget(f"{run}/jobs", f"{run}/job-rejects", history=read_table(spark, tables, "loaded_jobs"))
     ensure_table(spark, target.curated_path, CURATED_JOBS_SCHEMA, "scrape_date")
-    load_batch(accepted.select(*REQUEST_ORDER, "value"), 0, JOB, target, order=REQUEST_ORDER)
+    if children(spark, topics):
+        run_loads(spark, [LoadSpec(read_published(spark, topics, job_topic), JOB, target, f"{run}/checkpoint")])
     return read_curated(spark, target.curated_path, CURATED_JOBS_SCHEMA)

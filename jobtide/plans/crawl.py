@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 from jobtide.functions.times import iso_utc, utc_day
 from jobtide.functions.urls import query_params
 from jobtide.operators import crawl as ops
-from jobtide.operators.envelope import wrap
+from jobtide.operators.envelope import unwrap, wrap
 from jobtide.operators.extract import DETAIL_PARTS, distinct_cards, extract_cards, extract_details, with_criteria_columns
+from jobtide.operators.history import versions
 from jobtide.operators.nested import distinct_map_keys
 from jobtide.operators.reports import exact_mean
 from jobtide.session import run_folder
 from jobtide.sources.archive import archive_messages
-from jobtide.sources.tables import read_table
-from jobtide.sources.topics import publish_files, topic_records
+from jobtide.sources.files import exists
+from jobtide.sources.tables import ensure_table, read_curated, read_table
+from jobtide.sources.topics import publish_files, read_published, topic_records
+from jobtide.streaming.ingest import JOB, SEARCH, LoadSpec, LoadTarget, run_loads
 
 JOB_TOPIC = "postings.jobs.v1"
 SEARCH_TOPIC = "postings.searches.v1"
@@ -141,12 +144,49 @@ def _cards_of_latest_pages(spark: SparkSession, tables: str) -> DataFrame:
     return distinct_cards(extract_cards(pages, ["search_id", "page_url", "fetched_at"], latest))
 
 
+def _kept_cards(spark: SparkSession, tables: str) -> DataFrame:
+    requests = ops.page_requests(ops.build_search_urls(_runs(spark, tables)))
+    return ops.attach_search(_cards_of_latest_pages(spark, tables), requests)
+
+
 def attach_search(spark: SparkSession, tables: str) -> DataFrame:
     """Cards of the latest fetch of each requested result page, with the
     page offset of the request that found them."""
-    requests = ops.page_requests(ops.build_search_urls(_runs(spark, tables)))
-    tagged = ops.attach_search(_cards_of_latest_pages(spark, tables), requests)
-    return tagged.select("search_id", "page_number", "position", "link", "title", "company", "location")
+    return _kept_cards(spark, tables).select("search_id", "page_number", "position", "link", "title", "company", "location")
+
+
+def fetch_backlog(spark: SparkSession, tables: str) -> DataFrame:
+    """What the crawler must still fetch: requested result pages that nobody
+    fetched (kind 'page'), and postings seen on result pages whose own page was
+    never fetched (kind 'posting'), with how many searches need each and since
+    when."""
+    runs = _runs(spark, tables)
+    fetched = read_table(spark, tables, "result_pages").select("search_id", "page_url")
+    pages = ops.page_requests(ops.build_search_urls(runs)).join(fetched, ["search_id", "page_url"], "left_anti")
+    pages = pages.join(runs.select("search_id", "search_dt"), "search_id").select(
+        F.lit("page").alias("kind"),
+        "search_id",
+        F.col("page_url").alias("url"),
+        F.lit(1).cast("long").alias("searches"),
+        F.col("search_dt").alias("needed_since"),
+    )
+    seen = _kept_cards(spark, tables).where("link <> ''").groupBy("link", "search_id").agg(F.min("fetched_at").alias("since"))
+    postings = seen.groupBy("link").agg(F.count(F.lit(1)).alias("searches"), F.min("since").alias("needed_since"))
+    known = read_table(spark, tables, "detail_pages").select("link")
+    return pages.unionByName(
+        postings.join(known, "link", "left_anti").select(
+            F.lit("posting").alias("kind"), F.lit(None).cast("string").alias("search_id"), F.col("link").alias("url"), "searches", "needed_since"
+        )
+    )
+
+
+def posting_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """The versions of each posting's details over its fetches."""
+    details = with_criteria_columns(
+        extract_details(read_table(spark, tables, "detail_pages").where("html is not null"), ["link", "fetch_start"], ("job_date_posted", "criteria")),
+        CRITERIA_KEYS,
+    )
+    return versions(details.dropDuplicates(["link", "fetch_start"]), "link", "fetch_start", ["job_date_posted", *CRITERIA_KEYS])
 
 
 def job_rows(spark: SparkSession, tables: str) -> DataFrame:
@@ -213,6 +253,7 @@ def job_messages(jobs: DataFrame) -> DataFrame:
         F.lit("job").alias("record_type"),
         F.col("job_id").alias("record_key"),
         utc_day(F.col("scrape_dt")).alias("day"),
+        iso_utc(F.col("scrape_dt")).alias("at"),
         message.alias("message"),
     )
 
@@ -222,13 +263,20 @@ def search_messages(searches: DataFrame) -> DataFrame:
     message = F.to_json(F.struct("search_id", "url", "search_dt", "url_params"))
     day = utc_day(F.col("search_dt").cast("timestamp"))
     return searches.select(
-        F.lit("search").alias("record_type"), F.col("search_id").alias("record_key"), day.alias("day"), message.alias("message")
+        F.lit("search").alias("record_type"),
+        F.col("search_id").alias("record_key"),
+        day.alias("day"),
+        F.col("search_dt").alias("at"),
+        message.alias("message"),
     )
 
 
 def _send(spark: SparkSession, messages: DataFrame, run: str) -> None:
-    """Publish messages to their topics and archive them as JSON Lines."""
-    publish_files(topic_records(messages, {"job": JOB_TOPIC, "search": SEARCH_TOPIC}, text_column="message"), f"{run}/topics")
+    """Publish messages to their topics, in order of their time and key, and
+    archive them as JSON Lines."""
+    order = ["at", "record_key"]
+    records = topic_records(messages, {"job": JOB_TOPIC, "search": SEARCH_TOPIC}, text_column="message", keep=order)
+    publish_files(records, f"{run}/topics", order)
     archive_messages(messages, f"{run}/archive")
 
 
@@ -265,6 +313,30 @@ def crawl_publish(spark: SparkSession, tables: str) -> DataFrame:
     return both.select("record_type", "record_key", "message", wrap(F.col("message")).alias("body"))
 
 
+def crawl_to_curated_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """The whole flow: search and job records of a crawl go through the API's
+    envelope check to their topics and from there into new curated tables.
+    Returns the curated jobs with the time, keywords and location of their
+    search. Every message is archived; rejected records keep their reasons."""
+    run = run_folder(spark, "crawl-load")
+    searches = search_messages(_materialise(spark, search_rows(spark, tables), f"{run}/searches"))
+    both = searches.unionByName(job_messages(_materialise(spark, job_rows(spark, tables), f"{run}/jobs")))
+    message, reason = unwrap(wrap(F.col("message")))
+    checked = both.withColumns({"message": message, "reason": reason})
+    checked.where("reason is not null").write.parquet(f"{run}/refused")
+    _send(spark, checked.where("reason is null"), run)
+    loads = []
+    for entity, topic in ((JOB, JOB_TOPIC), (SEARCH, SEARCH_TOPIC)):
+        target = LoadTarget(f"{run}/curated-{entity.name}", f"{run}/rejects-{entity.name}")
+        ensure_table(spark, target.curated_path, entity.schema, entity.partition_by)
+        if exists(spark, f"{run}/topics/publish=00000000/topic={topic}"):
+            loads.append(LoadSpec(read_published(spark, f"{run}/topics", topic), entity, target, f"{run}/checkpoint-{entity.name}"))
+    run_loads(spark, loads)
+    jobs = read_curated(spark, f"{run}/curated-job", JOB.schema)
+    found = read_curated(spark, f"{run}/curated-search", SEARCH.schema).select("search_id", "search_dt", "keywords", "search_location")
+    return jobs.join(found, "search_id", "left").select(*jobs.columns, "search_dt", "keywords", "search_location")
+
+
 def pages_to_daily_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Jobs of a crawl per UTC day of scrape time, with their mean."""
     jobs = job_rows(spark, tables)

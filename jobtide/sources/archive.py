@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobtide.functions.times import file_stamp, parse_iso_instant, utc_day
-from jobtide.operators.messages import JSON_OPTIONS, utf8_text
+from jobtide.operators.messages import JSON_OPTIONS, is_one_object, utf8_text
 
 # Microsecond timestamps with their offset, so ordering survives the text form.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -33,11 +33,9 @@ def archive_rows(topic: DataFrame, record_type: str, time_member: str) -> DataFr
     the message's time member when the message is a JSON object and the
     member is ISO-8601 time with an offset; else null."""
     text = utf8_text(F.col("value"))
-    # Strict parse: text that is not a whole JSON object (truncated, an
-    # array, invalid) is flagged as corrupt and gives no day.
     schema = T.StructType([T.StructField(time_member, T.StringType()), T.StructField("_corrupt_record", T.StringType())])
     parsed = F.from_json(text, schema, JSON_OPTIONS)
-    member = F.when(parsed["_corrupt_record"].isNull(), parsed[time_member])
+    member = F.when(is_one_object(text) & parsed["_corrupt_record"].isNull(), parsed[time_member])
     day = utc_day(parse_iso_instant(member, require_zone=True))
     return topic.where(F.col("value").isNotNull()).select(
         F.lit(record_type).alias("record_type"),

@@ -8,11 +8,14 @@ topic dumps are replayed and how the jobs run without a broker."""
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtide.operators.ordering import with_rank
 from jobtide.schemas import TOPIC_SCHEMA
+from jobtide.sources.files import children, move, new_change
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "latest", options: dict | None = None) -> DataFrame:
@@ -104,24 +107,60 @@ def publish(records: DataFrame, servers: str) -> None:
     records.select("topic", "key", "value").write.format("kafka").option("kafka.bootstrap.servers", servers).save()
 
 
-def publish_files(records: DataFrame, path: str, order: list[str] | None = None) -> None:
-    """Keep (topic, key, value) records as Parquet by topic with Kafka's
-    columns, for a file stream to read when no broker is at hand.
-
-    A column timestamp of the records is kept; without one it is the time of
-    writing. order names the columns that tell which record came first, and
-    partitions and offsets then follow it. Offsets count within one call."""
-    if order:
-        records = records.repartitionByRange(*order).sortWithinPartitions(*order)
-    # Holds the partition in its upper 31 bits and the row's place in the lower 33.
-    row = F.monotonically_increasing_id()
-    written = records.select(
+def _last_publish(spark: SparkSession, path: str) -> tuple[int, dict[tuple[str, int], int], int]:
+    """The number of calls that published to path, the next offset of each
+    topic and partition, and the latest time of writing in microseconds."""
+    calls = children(spark, path)
+    if not calls:
+        return 0, {}, 0
+    ends = spark.read.parquet(f"{path}/{calls[-1]}/_ends").collect()  # a row per topic and partition
+    return len(calls), {(r["topic"], r["partition"]): r["next"] for r in ends}, max((r["written"] for r in ends), default=0)
+
+
+def publish_files(records: DataFrame, path: str, order: list[str], partitions: int = 12) -> None:
+    """Append (topic, key, value) records to topics kept as files, for when no
+    broker is at hand. They get a broker's columns: within each topic and
+    partition, offsets count on from the last call without gaps.
+
+    order names the columns that tell which record is first. Readers that sort
+    by timestamp, partition and offset find the records in this order, since a
+    call's records share their time of writing and each partition takes a range.
+    A call that is stopped has published nothing. One writer at a time."""
+    spark, path = records.sparkSession, path.rstrip("/")
+    calls, ends, last = _last_publish(spark, path)
+    ranked = with_rank(records.select("topic", "key", "value", *order), [F.col("topic"), *[F.col(c) for c in order]], "_place", kind="long")
+    topics = ranked.groupBy("topic").agg(F.min("_place").alias("first"), F.count(F.lit(1)).alias("records")).collect()
+    if not topics:
+        return
+    written = max(time.time_ns() // 1000, last + 1)
+    places = []
+    for t in topics:
+        share, end = -(-t["records"] // partitions), t["first"] + t["records"]
+        for k, begin in enumerate(range(t["first"], end, share)):
+            start, stop = ends.get((t["topic"], k), 0), min(begin + share, end)
+            places.append((t["topic"], k, begin, stop, start))
+            ends[t["topic"], k] = start + stop - begin
+    # One row per topic and partition: which places it takes, and its first offset.
+    ranges = F.broadcast(spark.createDataFrame(places, "to string, partition int, begin long, stop long, start long"))
+    mine = (F.col("topic") == F.col("to")) & (F.col("_place") >= F.col("begin")) & (F.col("_place") < F.col("stop"))
+    rows = ranked.join(ranges, mine).select(
         "topic",
-        "key",
+        F.col("key").cast("binary").alias("key"),
         "value",
-        F.shiftright(row, 33).cast("int").alias("partition"),
-        row.bitwiseAND(F.lit((1 << 33) - 1)).alias("offset"),
-        (F.col("timestamp") if "timestamp" in records.columns else F.current_timestamp()).alias("timestamp"),
+        "partition",
+        (F.col("_place") - F.col("begin") + F.col("start")).alias("offset"),
+        F.timestamp_micros(F.lit(written)).alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
-    written.write.mode("append").partitionBy("topic").parquet(path)
+    attempt = f"{new_change(path)}/new"
+    rows.write.partitionBy("topic").parquet(attempt)
+    known = [(topic, k, following, written) for (topic, k), following in ends.items()]
+    spark.createDataFrame(known, "topic string, partition int, next long, written long").coalesce(1).write.parquet(f"{attempt}/_ends")
+    move(spark, attempt, f"{path}/publish={calls:08d}")
+
+
+def read_published(spark: SparkSession, path: str, topic: str) -> DataFrame:
+    """Stream a topic that publish_files keeps at path, from the start. Each
+    later call's records are picked up once."""
+    stream = spark.readStream.schema(TOPIC_SCHEMA).option("basePath", path).parquet(f"{path.rstrip('/')}/publish=*/topic={topic}")
+    return stream.select(*TOPIC_SCHEMA.fieldNames())

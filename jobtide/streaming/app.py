@@ -18,6 +18,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from jobtide.sources.key_index import KeyIndex
 from jobtide.sources.tables import read_table
 from jobtide.sources.topics import read_topic, read_topic_files
 from jobtide.streaming.ingest import JOB, SEARCH, LoadSpec, LoadTarget, run_loads
@@ -58,6 +59,7 @@ def build_specs(spark: SparkSession, args: argparse.Namespace) -> list[LoadSpec]
             reject_path=f"{lake}/{entity.name}-rejects",
             history=read_table(spark, args.history, history) if args.history else None,
             summary_path=f"{lake}/job-summary" if entity is JOB else None,
+            index=KeyIndex(f"{lake}/{entity.name}-keys"),
         )
         specs.append(
             LoadSpec(stream, entity, target, f"{lake}/_checkpoints/{entity.name}", processing_time, name=f"{entity.name}-load")
