@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions.times import utc_day
+from jobtide.operators.ingest import job_candidates
+from jobtide.operators.postings import audit
+from jobtide.operators.staging import format_descriptions
 from jobtide.plans.loads import prepared_jobs, prepared_searches
 from jobtide.sources.tables import read_table
 
@@ -103,3 +106,10 @@ def posting_sightings_report(spark: SparkSession, tables: str) -> DataFrame:
 def reject_rate_by_day(spark: SparkSession, tables: str) -> DataFrame:
     """Share of topic records rejected per arrival day, for both topics."""
     return reject_rate(prepared_jobs(spark, tables), "job").unionByName(reject_rate(prepared_searches(spark, tables), "search"))
+
+
+def audit_curated_jobs(spark: SparkSession, tables: str) -> DataFrame:
+    """Jobs of the topic that the curated table lacks, holds more than once, or
+    holds with other values than were sent."""
+    expected = format_descriptions(job_candidates(prepared_jobs(spark, tables)))
+    return audit(expected, read_table(spark, tables, "loaded_jobs"), "job_id", ["spark_epoch_id"])

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.sources.files import children, commit_change, finish_changes, new_change
+from jobtide.sources.files import arrivals, commit_change, finish_changes, new_change
 from jobtide.sources.tables import read_curated
 
 #: The most rows of a file unless told otherwise.
@@ -56,8 +56,7 @@ def compact(spark: SparkSession, path: str, schema, day: str, max_rows: int = MA
     hidden = change.removeprefix(f"{path.rstrip('/')}/")
     old = file_sizes(table, day).join(wanted, same_day).select("file").toPandas()["file"]
     moves = [(name, f"{hidden}/old/{name}") for name in ("/".join(file.split("/")[-2:]) for file in old)]
-    for folder in children(spark, f"{change}/new"):
-        moves += [(f"{hidden}/new/{folder}/{file}", f"{folder}/{file}") for file in children(spark, f"{change}/new/{folder}")]
+    moves += arrivals(spark, path, change)
     commit_change(spark, path, change, moves)
 
 

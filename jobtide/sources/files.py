@@ -58,9 +58,23 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def new_change(table: str) -> str:
+def new_change(table: str, name: str = "change") -> str:
     """A new hidden folder of a table for the files of one change."""
-    return f"{table.rstrip('/')}/{CHANGES}/{uuid.uuid4().hex}"
+    return f"{table.rstrip('/')}/{CHANGES}/{name}-{uuid.uuid4().hex}"
+
+
+def was_made(spark: SparkSession, table: str, name: str) -> bool:
+    """Whether a change of this name was made."""
+    folder = f"{table.rstrip('/')}/{CHANGES}"
+    return any(exists(spark, f"{folder}/{change}/moved") for change in children(spark, folder) if change.rpartition("-")[0] == name)
+
+
+def arrivals(spark: SparkSession, table: str, change: str) -> list[tuple[str, str]]:
+    """The moves that bring a change's new files, in folders by partition, into
+    the table."""
+    hidden = change.removeprefix(f"{table.rstrip('/')}/")
+    folders = children(spark, f"{change}/new")
+    return [(f"{hidden}/new/{folder}/{file}", f"{folder}/{file}") for folder in folders for file in children(spark, f"{change}/new/{folder}")]
 
 
 def commit_change(spark: SparkSession, table: str, change: str, moves: list[tuple[str, str]]) -> None:
