@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobtide.llm.chunks import REMEMBERED, ChunkMemo
+from jobtide.llm.chunks import ChunkMemo
 from jobtide.sources.tables import read_table
 
 #: How byte-level BPE vocabularies of this family cut text before merging.
@@ -34,6 +34,8 @@ PIECES = regex.compile(
 )
 #: White space runs whose last character the following piece may take.
 RUN = regex.compile(r"\s{2,}(?=\S)")
+#: Pieces that a worker remembers before it starts afresh.
+REMEMBERED = 300_000
 #: Characters per Arrow batch sent back, which bounds a worker's memory.
 BATCH_CHARS = 1 << 20
 

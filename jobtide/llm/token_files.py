@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -140,7 +141,7 @@ def _encoder(vocabulary: str) -> tuple[ChunkMemo, int]:
     tokenizer.no_padding()
 
     def encode(chunks: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch(chunks, add_special_tokens=False)]
+        return [array("I", x.ids).tobytes() for x in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
 
     return ChunkMemo(encode), max(tokenizer.get_vocab_size(with_added_tokens=True) - 1, 1).bit_length()
 
