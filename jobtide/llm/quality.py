@@ -22,11 +22,10 @@ WINDOW = 8
 #: Documents of fewer words, or with more than this percentage of their words
 #: in repeated passages, are refused whatever the votes.
 LEAST_WORDS, MOST_REPEATED = 20, 30
-#: The share of good documents that a rule is expected to warn of.
-UNFOUNDED = 0.001
-#: The weight of what is expected of rules against what their votes show.
-TRUST = 10
-COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals", "n_stops"]
+#: What is expected of a rule before any votes are seen, as if this many good and
+#: poor documents had been judged: the shares of them that it warns of.
+IMAGINED, UNFOUNDED, FOUNDED = 20, 0.01, 0.25
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals", "n_stops", "n_exclaims", "n_letters"]
 
 
 def with_counts(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -75,12 +74,16 @@ def with_counts(docs: DataFrame, text: str = "text", keep: list[str] | None = No
         F.coalesce(F.aggregate(covered, F.lit(0), lambda a, b: a + b), F.lit(0)).cast("long").alias("n_repeat_words"),
         F.regexp_count("text", F.lit("[A-Z]")).cast("long").alias("n_capitals"),
         F.regexp_count("text", F.lit("[.!?]")).cast("long").alias("n_stops"),
+        F.regexp_count("text", F.lit("!")).cast("long").alias("n_exclaims"),
+        F.regexp_count("text", F.lit(r"\p{L}")).cast("long").alias("n_letters"),
     )
 
 
 def rules() -> dict[str, Column]:
-    """Each rule's vote from the counts: 1 good, -1 bad, 0 abstains."""
-    n = F.greatest(F.col("n_words"), F.lit(1))
+    """Each rule's vote from the counts: 1 good, -1 bad, 0 abstains. Most defects
+    show in two of them, such as symbols and few letters, or capitals and
+    exclamation marks: agreement tells trustworthy rules from careless ones."""
+    n, chars = (F.greatest(F.col(c), F.lit(1)) for c in ("n_words", "word_chars"))
 
     def vote(good: Column, bad: Column) -> Column:
         return F.when(bad, -1).when(good, 1).otherwise(0)
@@ -93,16 +96,16 @@ def rules() -> dict[str, Column]:
         "length": vote(F.col("n_words") >= 50, F.col("n_words") < LEAST_WORDS),
         "word_length": vote(length.between(3, 10), ~length.between(2, 15)),
         "symbols": least(F.col("n_symbols") / n, 0.02, 0.15),
-        # One rule, as both shares mostly rise together and would count twice.
-        "repetition": least(
-            F.greatest(F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)), F.col("n_repeat_words") / n), 0.05, 0.5
-        ),
-        "capitals": least(F.col("n_capitals") / F.greatest(F.col("word_chars"), F.lit(1)), 0.1, 0.3),
+        "letters": least(1 - F.col("n_letters") / chars, 0.08, 0.12),
+        "lines": least(F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)), 0.05, 0.3),
+        "repetition": least(F.col("n_repeat_words") / n, 0.05, 0.3),
+        "capitals": least(F.col("n_capitals") / chars, 0.1, 0.3),
+        "exclamations": least(F.col("n_exclaims") / n, 0.05, 0.2),
         "sentences": vote((F.col("n_stops") / n).between(0.01, 0.4), (F.col("n_stops") == 0) & (n >= 50)),
     }
 
 
-def fit(votes: list[tuple[tuple[int, ...], int]], rounds: int = 50) -> tuple[float, list[dict[int, float]]]:
+def fit(votes: list[tuple[tuple[int, ...], int]], rounds: int = 100) -> tuple[float, list[dict[int, float]]]:
     """Estimate trust in votes by expectation-maximisation.
 
     votes has each pattern of votes with its number of documents. Returns the
@@ -110,22 +113,21 @@ def fit(votes: list[tuple[tuple[int, ...], int]], rounds: int = 50) -> tuple[flo
     vote adds to them. A good vote never counts against a document nor a bad
     one for it, and abstaining adds nothing.
 
-    Poor documents mostly have one defect, on which other rules are silent or
-    content, so votes alone can't tell a defect from a careless rule. The
-    estimate leans on an expectation, counted as if it had been seen in
-    TRUST times as many documents as there are: a rule warns of UNFOUNDED of the
-    good documents, and of an even share of the poor ones."""
+    The search begins with documents of two warnings as poor and those of one
+    as undecided. A rule whose warnings no other rule shares then comes to count
+    for little, however many documents it warns of. What is expected of rules
+    weighs as much as IMAGINED documents, so that votes soon outweigh it."""
     if not votes:
         return 0.0, []
     width, total = len(votes[0][0]), sum(n for _, n in votes)
-    good = [0.0 if -1 in pattern else 1.0 for pattern, _ in votes]
+    good = [1 - min(pattern.count(-1), 2) / 2 for pattern, _ in votes]
     for _ in range(rounds):
         kept = sum(g * n for g, (_, n) in zip(good, votes, strict=True))
         prior = math.log((kept + 1) / (total - kept + 1))
         adds = []
         for rule in range(width):
-            cast = dict.fromkeys((0, 1), TRUST * total)
-            warned = {1: UNFOUNDED * cast[1], 0: cast[0] / width}
+            cast = dict.fromkeys((0, 1), float(IMAGINED))
+            warned = {1: UNFOUNDED * IMAGINED, 0: FOUNDED * IMAGINED}
             for g, (pattern, n) in zip(good, votes, strict=True):
                 for of, share in ((1, g), (0, 1 - g)):
                     cast[of] += share * n * (pattern[rule] != 0)
