@@ -50,9 +50,9 @@ ALPHABETS = [
 ]
 #: The share of ordinary strings among reported ones that is put up with.
 FALSE_SHARE = 0.05
-#: Texts that show how ordinary writing scores, and the lengths it is measured
-#: at: half powers of two, up to the last.
-REFERENCE, LENGTHS = 400, range(8, 19)
+#: The lengths at which ordinary writing is measured: half powers of two, up to
+#: the last.
+LENGTHS = range(8, 19)
 
 
 def _at_least(size: int):
@@ -80,7 +80,8 @@ def _score(value: Column) -> Column:
     def tests(s: Column) -> Column:
         codes, k = s["codes"], F.char_length(s["alphabet"]).cast("double")
         n = F.size(codes).cast("double")
-        seen = F.transform(F.sequence(F.lit(1), F.char_length(s["alphabet"])), lambda v: F.size(F.filter(codes, lambda x: x == v)))
+        without = lambda v: F.octet_length(F.replace(value, F.substr(s["alphabet"], v, F.lit(1)), F.lit("")))
+        seen = F.transform(F.sequence(F.lit(1), F.char_length(s["alphabet"])), lambda v: F.octet_length(value) - without(v))
         chi = total(F.transform(seen, lambda c: c.cast("double") * c)) * k / n - n
         even = (F.cbrt(chi / (k - 1)) - (1 - 2 / (9 * (k - 1)))) / F.sqrt(2 / (9 * (k - 1)))
         ups = F.size(F.filter(codes, lambda x: x > k / 2)).cast("double")
@@ -112,12 +113,18 @@ def _length_class(size: Column) -> Column:
 
 def _ordinary(texts: DataFrame) -> dict[int, tuple[float, float]]:
     """How ordinary writing scores, by length: the middle of the logarithms, and
-    how far a standard deviation below it lies, by the lowest 5 or 1 in 100."""
-    letters = texts.limit(REFERENCE).select(F.regexp_replace("text", f"[^{LETTERS}]", "").alias("t"))
-    sizes = F.array(*[F.struct(F.lit(c).alias("length"), F.lit(int(2 ** (c / 2))).alias("size")) for c in LENGTHS])
-    parts = letters.select("t", F.explode(sizes).alias("s")).where(F.char_length("t") >= F.col("s.size"))
-    scores = parts.select("s.length", F.log1p(_score(F.left("t", F.col("s.size")))).alias("x"))
-    rows = scores.groupBy("length").agg(F.percentile("x", F.array(F.lit(0.5), F.lit(0.05), F.lit(0.01))).alias("q"), F.count("x").alias("n")).collect()
+    how far a standard deviation below it lies, by the lowest 5 or 1 in 100.
+    All letters of all texts count once, but for long strings, which are what is
+    held against it: each text is cut into pieces of every length in turn."""
+    sizes = [int(2 ** (c / 2)) for c in LENGTHS]
+    letters = F.regexp_replace("text", f"[{LETTERS}]{{24,}}|[^{LETTERS}]+", "")
+    rounds = texts.select(F.explode(F.regexp_extract_all(letters, F.lit(f".{{1,{sum(sizes)}}}"), F.lit(0))).alias("t"))
+    pieces = rounds.select(F.explode(F.array(*[F.substring("t", sum(sizes[:i]) + 1, size) for i, size in enumerate(sizes)])).alias("piece"))
+    pieces = pieces.where(F.char_length("piece") >= sizes[0])
+    scores = pieces.select(_length_class(F.char_length("piece")).alias("length"), F.round(F.log1p(_score(F.col("piece"))), 3).alias("x"))
+    counts = scores.groupBy("length", "x").agg(F.count(F.lit(1)).alias("n"))
+    low = F.percentile("x", F.array(F.lit(0.5), F.lit(0.05), F.lit(0.01)), F.col("n"))
+    rows = counts.groupBy("length").agg(low.alias("q"), F.sum("n").alias("n")).collect()
     return {r["length"]: (r["q"][0], max((r["q"][0] - r["q"][1]) / 1.645, (r["q"][0] - r["q"][2]) / 2.326, 0.05)) for r in rows if r["n"] >= 20}
 
 
@@ -130,8 +137,8 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     Texts are searched whole. A null text has no spans. Repeated rows repeat
     their result; an empty table gives an empty one. What was found is written
     to a run folder. The driver gets counts of the strings' chances. How ordinary
-    writing scores is measured on REFERENCE texts; lengths that fewer than 20 of
-    them reach are judged like the longest that was measured. Where none was,
+    writing scores is measured on all texts; lengths of which they give fewer
+    than 20 pieces are judged like the longest that was measured. Where none was,
     no string counts as random."""
     spark = docs.sparkSession
     text = F.coalesce(docs[text_column], F.lit(""))
