@@ -43,7 +43,7 @@ def _kept(text: bytes, stays: np.ndarray) -> bytes:
     return b" ".join(text[a:b] for a, b in zip(begins[stays].tolist(), ends[stays].tolist(), strict=True))
 
 
-WORDS = Units(_values, _cut, _kept)
+WORDS = Units(_values, _cut, _kept, gram=16)
 
 
 def _earlier_phrases(phrase: int):

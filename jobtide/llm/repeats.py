@@ -13,16 +13,16 @@ windows have equal anchors, so whatever repeats meets under one anchor.
 3. Blocks send the text of those, and a finder compares them window by window.
 4. Blocks apply both answers to their documents.
 
-Where many documents share a passage but go on differently, its last anchors would
-gather a context from each. Such crowded anchors are counted beforehand, and their
-windows are filed one by one under their own hashes: what doesn't recur stays
+Where many documents share a passage but go on differently, its last anchors gather
+a context from each. The texts of such crowded anchors would burden one finder, so
+their windows are sent one by one under their own hashes: what doesn't recur stays
 alone, and what does is one entry a block.
 
 Only hashes, answers and disputed contexts travel; texts are shuffled once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cache
 
@@ -31,17 +31,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Units per anchor hash, a power of two.
-GRAM = 16
 #: Text per block. A task holds one block, or the contexts of one bucket, at some
 #: fifty bytes of memory per byte. There are as many buckets as blocks, so with
 #: larger executors and corpora larger blocks mean fewer and longer messages.
 BLOCK_BYTES = 5_000_000
-#: Different contexts up to which an anchor keeps them together. Those that are
-#: alone in a block's worth of text aren't counted.
+#: Different contexts up to which an anchor's texts are compared together.
 CROWDED = 1_000
 #: Bytes kept of an anchor's and a context's hash, besides the bucket.
-ANCHOR_BYTES, CONTEXT_BYTES = 5, 6
+ANCHOR_BYTES, CONTEXT_BYTES = 4, 6
 
 _random = np.random.default_rng(50)
 VALUES = _random.integers(0, 2**64, 256, dtype="u8")
@@ -61,21 +58,41 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(29))
 
 
+class _Sums:
+    """Running sums of values, from which the hash of any span follows."""
+
+    def __init__(self, values: np.ndarray):
+        size = 1 << int(len(values)).bit_length()
+        self.sums, self.back = np.zeros(len(values) + 1, "u8"), _powers(size, UNSTEP)
+        np.cumsum(values * _powers(size, STEP)[: len(values)], out=self.sums[1:])
+
+    def spans(self, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return _mixed((self.sums[ends] - self.sums[begins]) * self.back[begins] + (ends - begins).astype("u8"))
+
+    def grams(self, size: int) -> np.ndarray:
+        """Hashes of all spans of one size. Their highest bits are mixed best."""
+        hashes = self.sums[size:] - self.sums[:-size]
+        hashes *= self.back[: len(hashes)]
+        hashes ^= hashes >> np.uint64(32)
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        return hashes
+
+
 def span_hashes(values: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of values, the same wherever it stands."""
-    size = 1 << int(len(values)).bit_length()
-    sums = np.concatenate([np.zeros(1, "u8"), (values * _powers(size, STEP)[: len(values)]).cumsum(dtype="u8")])
-    return _mixed((sums[ends] - sums[begins]) * _powers(size, UNSTEP)[begins] + (ends - begins).astype("u8"))
+    return _Sums(values).spans(begins, ends)
 
 
 @dataclass(frozen=True)
 class Units:
     """What windows consist of. values: a hash per unit of a text; cut: the
-    text from one unit to another; kept: the text of the units left."""
+    text from one unit to another; kept: the text of the units left; gram: units
+    per anchor hash, so many that different passages rarely share one by chance."""
 
     values: Callable[[bytes], np.ndarray]
     cut: Callable[[bytes, int, int], bytes]
     kept: Callable[[bytes, np.ndarray], bytes]
+    gram: int
 
 
 #: Given contexts, their anchors and their documents, returns per context the
@@ -91,21 +108,24 @@ def _slide(values: np.ndarray, width: int) -> np.ndarray:
     return values if done == width else np.minimum(values[: len(values) - width + done], values[width - done :])
 
 
-def contexts(values: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+@cache
+def _places(size: int) -> np.ndarray:
+    return np.arange(size, dtype="u8") & np.uint64(63)
+
+
+def contexts(values: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
     """anchor, hash, first window and number of windows of each context."""
     if len(values) < window:
         return tuple(np.zeros(0, t) for t in ("u8", "u8", "i8", "i8"))
-    hashes, size = values, 1
-    while size < GRAM:
-        hashes, size = _mixed(hashes[:-size] * np.uint64(2 * size + 1) + hashes[size:]), 2 * size
+    sums, gram = _Sums(values), min(gram, -(-2 * window // 3))
+    hashes = sums.grams(gram)
     # The place modulo 64 stands in the lowest bits, to tell which one was least.
-    low = np.uint64(63)
-    least = _slide((hashes & ~low) | (np.arange(len(hashes), dtype="u8") & low), window - GRAM + 1)
-    at = np.arange(len(least), dtype="u8")
-    anchor = at + (((least & low) - at) & low)
-    first = np.flatnonzero(np.diff(anchor, prepend=anchor[0] + np.uint64(1)))
-    count = np.diff(first, append=len(least))
-    return least[first] & ~low, span_hashes(values, first, first + count + window - 1), first, count
+    hashes &= ~np.uint64(63)
+    hashes |= _places(1 << len(hashes).bit_length())[: len(hashes)]
+    least = _slide(hashes, window - gram + 1)
+    edges = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1, [len(least)]])
+    first, count = edges[:-1], edges[1:] - edges[:-1]
+    return _mixed(least[first] & ~np.uint64(63)) & ~np.uint64(63), sums.spans(first, edges[1:] + window - 1), first, count
 
 
 def _pack(values: np.ndarray, width: int) -> bytes:
@@ -118,82 +138,97 @@ def _unpack(data: bytes, width: int) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
-def _split(found: tuple[np.ndarray, ...], crowded: np.ndarray, values: np.ndarray, window: int, block: int) -> tuple[np.ndarray, ...]:
-    """contexts() with those of crowded anchors as single windows. Their
-    hashes differ between blocks, so that their texts are asked for and compared."""
-    anchor, _, first, count = found
-    many = np.isin(anchor, crowded)
-    if not many.any():
-        return found
-    sizes = count[many]
-    at = np.repeat(first[many] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-    own = span_hashes(values, at, at + window)
-    single = (_mixed(own) & ~np.uint64(63), _mixed(own + np.uint64(block + 1)), at, np.ones(len(at), "i8"))
-    return tuple(np.concatenate([old[~many], new]) for old, new in zip(found, single, strict=True))
+def _shared(keys: np.ndarray) -> np.ndarray:
+    """Where keys stand that occur more than once, in order of the keys."""
+    order = np.argsort(keys)
+    same = np.zeros(len(keys) + 1, bool)
+    same[1:-1] = keys[order[1:]] == keys[order[:-1]]
+    return order[same[1:] | same[:-1]]
 
 
-def _crowded(rows: DataFrame, units: Units, window: int) -> np.ndarray:
-    """Anchors with more than CROWDED different contexts. Counts are summed up
-    per block's worth of text before they are shuffled."""
+def _parts(ends: np.ndarray) -> Iterable[tuple[int, slice]]:
+    return ((b, slice(*ends[b : b + 2])) for b in np.flatnonzero(np.diff(ends)).tolist())
 
-    def tally(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        anchor, context = (np.concatenate(x) for x in zip(*found, strict=True))
-        order = np.lexsort((context, anchor))
-        anchor, context = anchor[order], context[order]
-        new = np.ones(len(order), bool)
-        new[1:] = (np.diff(anchor) != 0) | (np.diff(context) != 0)
-        anchors, n = np.unique(anchor[new], return_counts=True)
-        return pa.record_batch([pa.array(anchors[n > 1].view("i8")), pa.array(n[n > 1].astype("i8"))], names=["anchor", "n"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, size = [], 0
-        for batch in batches:
-            for text in batch.column("text"):
-                data = text.as_py()
-                found.append(contexts(units.values(data), window)[:2])
-                size += len(data)
-                if size >= BLOCK_BYTES:
-                    yield tally(found)
-                    found, size = [], 0
-        if found:
-            yield tally(found)
-
-    counts = rows.select("text").mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
-    return np.array(sorted(r.anchor for r in counts.where(F.col("n") > CROWDED).select("anchor").collect()), "i8").view("u8")
 
+@dataclass(frozen=True)
+class _Windows:
+    """The windows of some contexts, in order: the context and offset of each,
+    the number of its text, and whether the block has it in an earlier document.
+    Then, per different text: hash, earliest document, text, and where buckets end."""
 
-class _Block:
-    """The documents of a block and their contexts. Different contexts are
-    numbered by bucket, anchor and hash, so every reading numbers them alike."""
+    context: np.ndarray
+    offset: np.ndarray
+    number: np.ndarray
+    later: np.ndarray
+    anchor: np.ndarray
+    id: np.ndarray
+    texts: list[bytes]
+    ends: np.ndarray
 
-    def __init__(self, table: pa.Table, units: Units, window: int, buckets: int, crowded: np.ndarray):
-        self.ids = table.column("id").combine_chunks().fill_null(-(2**63)).to_numpy()
-        self.texts = table.column("text").to_pylist()
-        sizes, found, number = [], [], table.column("block")[0].as_py()
+
+class _Block:
+    """The documents of a block by id, and their contexts. Different contexts are
+    numbered by bucket and hash, so every reading numbers them alike."""
+
+    def __init__(self, table: pa.Table, units: Units, window: int, buckets: int):
+        ids = table.column("id").combine_chunks().fill_null(-(2**63)).to_numpy()
+        order = np.argsort(ids)
+        self.ids, self.given = ids[order], table.column("id").take(pa.array(order)).combine_chunks()
+        texts = table.column("text").to_pylist()
+        self.texts = [texts[i] for i in order.tolist()]
+        self.units, self.window, self.buckets = units, window, np.uint64(buckets)
+        sizes, found = [], []
         for text in self.texts:
             values = units.values(text)
             sizes.append(len(values))
-            found.append(_split(contexts(values, window), crowded, values, window, number) if len(crowded) else contexts(values, window))
+            found.append(contexts(values, window, units.gram))
         self.sizes = np.array(sizes, "i8")
         anchor, context, self.first, self.count = (np.concatenate(x) for x in zip(*found, strict=True))
         self.row = np.repeat(np.arange(len(found)), [len(x[0]) for x in found])
-        bucket = (anchor >> np.uint64(6)) % np.uint64(buckets)
-        anchor, context = anchor >> np.uint64(64 - 8 * ANCHOR_BYTES), context >> np.uint64(64 - 8 * CONTEXT_BYTES)
-        ids = self.ids[self.row]
-        order = np.lexsort((ids, context, anchor, bucket))
-        new = np.zeros(len(order), bool)
-        new[:1] = True
-        for key in (bucket, anchor, context):
-            new[1:] |= np.diff(key[order]) != 0
+        # A context's text implies its anchor, and so its bucket.
+        bucket = (anchor >> np.uint64(6)) % self.buckets
+        bits = np.uint64(buckets.bit_length())
+        key = (bucket << (np.uint64(64) - bits)) | (context >> bits)
+        order = np.argsort(key)
+        key = key[order]
+        new = np.ones(len(order), bool)
+        new[1:] = key[1:] != key[:-1]
         self.number = np.empty(len(order), "i8")
         self.number[order] = np.cumsum(new) - 1
         #: Per different context its earliest occurrence, and from it the rest.
-        self.earliest = order[new]
-        self.anchor, self.context, self.id = anchor[self.earliest], context[self.earliest], ids[self.earliest]
-        self.ends = np.searchsorted(bucket[self.earliest], np.arange(buckets + 1))
+        self.earliest = np.minimum.reduceat(order, np.flatnonzero(new)) if len(order) else order
+        self.anchor = anchor[self.earliest] >> np.uint64(64 - 8 * ANCHOR_BYTES)
+        self.context = context[self.earliest] >> np.uint64(64 - 8 * CONTEXT_BYTES)
+        self.id = self.ids[self.row[self.earliest]]
+        self.ends = np.searchsorted(bucket[self.earliest], np.arange(buckets + 1, dtype="u8"))
+
+    def parts(self) -> Iterable[tuple[int, slice]]:
+        return _parts(self.ends)
+
+    def texts_of(self, chosen: np.ndarray) -> list[bytes]:
+        found = []
+        for i in self.earliest[chosen].tolist():
+            first = int(self.first[i])
+            found.append(self.units.cut(self.texts[self.row[i]], first, first + int(self.count[i]) + self.window - 1))
+        return found
 
-    def buckets(self) -> Iterable[tuple[int, slice]]:
-        return ((b, slice(*self.ends[b : b + 2])) for b in np.flatnonzero(np.diff(self.ends)).tolist())
+    def windows(self, chosen: np.ndarray) -> _Windows:
+        texts = self.texts_of(chosen)
+        values = [self.units.values(text) for text in texts]
+        sizes, count = np.array(list(map(len, values))), self.count[self.earliest[chosen]]
+        context = np.repeat(np.arange(len(chosen)), count)
+        offset = np.arange(len(context)) - np.repeat(np.cumsum(count) - count, count)
+        at = (np.cumsum(sizes) - sizes)[context] + offset
+        own, ids = span_hashes(np.concatenate(values), at, at + self.window), self.id[chosen][context]
+        bucket = own % self.buckets
+        order = np.lexsort((ids, own, bucket))
+        new = np.diff(own[order], prepend=own[order[0]] + np.uint64(1)) != 0
+        number = np.empty(len(order), "i8")
+        number[order] = np.cumsum(new) - 1
+        earliest = order[new]
+        cut = [self.units.cut(texts[c], o, o + self.window) for c, o in zip(context[earliest].tolist(), offset[earliest].tolist(), strict=True)]
+        ends = np.searchsorted(bucket[earliest], np.arange(int(self.buckets) + 1, dtype="u8"))
+        return _Windows(context, offset, number, ids > ids[earliest][number], own[earliest] >> np.uint64(64 - 8 * ANCHOR_BYTES), ids[earliest], cut, ends)
 
     def answers(self, table: pa.Table, kind: int, type_: str) -> np.ndarray:
         """The answers of one kind, in order of the contexts they are for."""
@@ -201,9 +236,9 @@ class _Block:
         return np.frombuffer(b"".join(data for _, data in rows), type_)
 
 
-WHOLE, ASKED = 1, 2
+WHOLE, ASKED, CROWD = 1, 2, 3
 SENT = "block int, bucket int, low long, width int, anchor binary, context binary, ids binary"
-TEXTS = "block int, bucket int, anchor binary, ids binary, sizes binary, text binary"
+TEXTS = "block int, bucket int, kind int, anchor binary, ids binary, sizes binary, text binary"
 ANSWER = "block int, bucket int, kind int, data binary"
 
 
@@ -213,22 +248,26 @@ def _table(rows: list[tuple], types: str) -> pa.Table:
     return pa.table([pa.array([r[i] for r in rows], t) for i, (_, t) in enumerate(fields)], schema=pa.schema(fields))
 
 
-def _compare(table: pa.Table) -> pa.Table:
+def _compare(table: pa.Table, crowded: int) -> pa.Table:
     """Per different context of each block, WHOLE if an earlier document
-    elsewhere has it, ASKED if it is the earliest but others share its anchor."""
+    elsewhere has it, ASKED if it is the earliest but others share its anchor, and
+    CROWD instead if these are more than crowded."""
     rows = table.to_pylist()
     anchor = np.concatenate([_unpack(r["anchor"], ANCHOR_BYTES) for r in rows])
     context = np.concatenate([_unpack(r["context"], CONTEXT_BYTES) for r in rows])
     ids = np.concatenate([_unpack(r["ids"], r["width"]).view("i8") + r["low"] for r in rows])
-    order = np.lexsort((ids, context, anchor))
-    anchor, context, ids = anchor[order], context[order], ids[order]
-    group = np.flatnonzero(np.diff(anchor, prepend=anchor[0] + np.uint64(1)))
-    first = np.diff(context, prepend=context[0] + np.uint64(1)) != 0
-    first[group] = True
-    sizes = np.diff(group, append=len(anchor))
-    several = (np.add.reduceat(first, group) > 1) & (np.minimum.reduceat(ids, group) < np.maximum.reduceat(np.where(first, ids, -(2**63)), group))
-    answer = np.empty(len(order), "u1")
-    answer[order] = np.where(first, np.repeat(several, sizes) * ASKED, WHOLE)
+    answer = np.zeros(len(anchor), "u1")
+    shared = _shared(anchor)
+    if len(shared):
+        order = shared[np.lexsort((ids[shared], context[shared], anchor[shared]))]
+        anchor, context, ids = anchor[order], context[order], ids[order]
+        group = np.flatnonzero(np.diff(anchor, prepend=anchor[0] + np.uint64(1)))
+        first = np.diff(context, prepend=context[0] + np.uint64(1)) != 0
+        first[group] = True
+        sizes = np.diff(group, append=len(anchor))
+        different = np.add.reduceat(first, group, dtype="i8")
+        several = (different > 1) & (np.minimum.reduceat(ids, group) < np.maximum.reduceat(np.where(first, ids, -(2**63)), group))
+        answer[order] = np.where(first, np.repeat(several * np.where(different > crowded, CROWD, ASKED), sizes), WHOLE)
     ends = np.cumsum([len(r["anchor"]) // ANCHOR_BYTES for r in rows]).tolist()
     return _table([(r["block"], r["bucket"], 0, answer[a:b].tobytes()) for r, a, b in zip(rows, [0, *ends], ends, strict=False)], ANSWER)
 
@@ -244,13 +283,13 @@ def without_repeats(docs: DataFrame, units: Units, window: int, finder: Finder,
     rows = docs.select(docs[id_column].cast("long").alias("id"), F.coalesce(docs[text_column], F.lit("")).cast("binary").alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-total // BLOCK_BYTES) or 1
-    crowded = _crowded(rows, units, window)
+    crowded = CROWDED
     read = rows.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), "id", "text").groupBy("block")
 
     def send(table: pa.Table) -> pa.Table:
-        block, number = _Block(table, units, window, blocks, crowded), table.column("block")[0].as_py()
+        block, number = _Block(table, units, window, blocks), table.column("block")[0].as_py()
         out = []
-        for bucket, part in block.buckets():
+        for bucket, part in block.parts():
             low = int(block.id[part].min())
             width = max(1, -(-(int(block.id[part].max()) - low).bit_length() // 8))
             past = (block.id[part] - low).view("u8")
@@ -260,17 +299,21 @@ def without_repeats(docs: DataFrame, units: Units, window: int, finder: Finder,
     def supply(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(table):
             return _table([], TEXTS)
-        block, number = _Block(table, units, window, blocks, crowded), table.column("block")[0].as_py()
-        asked, out = block.answers(answers, 0, "u1") == ASKED, []
-        for bucket, part in block.buckets():
-            chosen = np.flatnonzero(asked[part]) + part.start
+        block, number = _Block(table, units, window, blocks), table.column("block")[0].as_py()
+        answer, out = block.answers(answers, 0, "u1"), []
+
+        def add(bucket: int, kind: int, anchor: np.ndarray, ids: np.ndarray, texts: list[bytes]) -> None:
+            sizes = np.array(list(map(len, texts)), "<u4")
+            out.append((number, bucket, kind, _pack(anchor, ANCHOR_BYTES), ids.tobytes(), sizes.tobytes(), b"".join(texts)))
+
+        for bucket, part in block.parts():
+            chosen = np.flatnonzero(answer[part] == ASKED) + part.start
             if len(chosen):
-                texts = []
-                for i in block.earliest[chosen].tolist():
-                    first = int(block.first[i])
-                    texts.append(units.cut(block.texts[block.row[i]], first, first + int(block.count[i]) + window - 1))
-                sizes = np.array(list(map(len, texts)), "<u4")
-                out.append((number, bucket, _pack(block.anchor[chosen], ANCHOR_BYTES), block.id[chosen].tobytes(), sizes.tobytes(), b"".join(texts)))
+                add(bucket, ASKED, block.anchor[chosen], block.id[chosen], block.texts_of(chosen))
+        if (answer == CROWD).any():
+            single = block.windows(np.flatnonzero(answer == CROWD))
+            for bucket, part in _parts(single.ends):
+                add(bucket, CROWD, single.anchor[part], single.id[part], single.texts[part])
         return _table(out, TEXTS)
 
     def settle(table: pa.Table) -> pa.Table:
@@ -281,16 +324,21 @@ def without_repeats(docs: DataFrame, units: Units, window: int, finder: Finder,
             texts += [r["text"][a:b] for a, b in zip([0, *ends], ends, strict=False)]
         found = finder(texts, np.concatenate([_unpack(r["anchor"], ANCHOR_BYTES) for r in rows]), np.concatenate([np.frombuffer(r["ids"], "i8") for r in rows]))
         ends = np.cumsum([len(r["ids"]) // 8 for r in rows]).tolist()
-        return _table([(r["block"], r["bucket"], 1, found[a:b].astype("<u8").tobytes()) for r, a, b in zip(rows, [0, *ends], ends, strict=False)], ANSWER)
+        return _table([(r["block"], r["bucket"], r["kind"], found[a:b].astype("<u8").tobytes()) for r, a, b in zip(rows, [0, *ends], ends, strict=False)], ANSWER)
 
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
         out = pa.schema([("id", pa.int64()), ("n_units", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
         if not len(table):
             return out.empty_table()
-        block = _Block(table, units, window, blocks, crowded)
+        block = _Block(table, units, window, blocks)
         answer = block.answers(answers, 0, "u1")
         bits = np.zeros(len(answer), "<u8")
-        bits[answer == ASKED] = block.answers(answers, 1, "<u8")
+        bits[answer == ASKED] = block.answers(answers, ASKED, "<u8")
+        if (answer == CROWD).any():
+            single = block.windows(np.flatnonzero(answer == CROWD))
+            gone = single.later | (block.answers(answers, CROWD, "<u8") != 0)[single.number]
+            flags = np.where(gone, np.uint64(1) << single.offset.astype("u8"), np.uint64(0))
+            bits[answer == CROWD] = np.bitwise_or.reduceat(flags, np.flatnonzero(single.offset == 0))
         # A gap between documents keeps their runs apart.
         begin = np.cumsum(block.sizes + 1) - block.sizes - 1
         at = block.first + begin[block.row]
@@ -311,10 +359,10 @@ def without_repeats(docs: DataFrame, units: Units, window: int, finder: Finder,
             removed.append(int(part.sum()))
             spans.append(int(part[:1].sum() + (part[1:] & ~part[:-1]).sum()))
             kept.append(units.kept(text, ~part))
-        columns = [table.column("id").combine_chunks(), *(pa.array(x, pa.int64()) for x in (block.sizes, removed, spans)), pa.array(kept, pa.binary())]
+        columns = [block.given, *(pa.array(x, pa.int64()) for x in (block.sizes, removed, spans)), pa.array(kept, pa.binary())]
         return pa.table(columns, schema=out)
 
-    answers = read.applyInArrow(send, SENT).groupBy("bucket").applyInArrow(_compare, ANSWER)
+    answers = read.applyInArrow(send, SENT).groupBy("bucket").applyInArrow(lambda table: _compare(table, crowded), ANSWER)
     texts = read.cogroup(answers.groupBy("block")).applyInArrow(supply, TEXTS)
     both = answers.unionAll(texts.groupBy("bucket").applyInArrow(settle, ANSWER))
     return read.cogroup(both.groupBy("block")).applyInArrow(remove, "id long, n_units long, n_removed long, n_spans long, kept binary")

@@ -23,22 +23,10 @@ BYTES = Units(
     values=lambda text: VALUES[np.frombuffer(text, "u1")],
     cut=lambda text, begin, end: text[begin:end],
     kept=lambda text, stays: text if stays.all() else np.frombuffer(text, "u1")[stays].tobytes(),
+    gram=24,
 )
 
 
-def _ranks(text: np.ndarray, length: int) -> list[tuple[int, np.ndarray]]:
-    """Ranks of all substrings of 1, 2, 4 .. and of length characters, by
-    doubling: a substring's rank follows from those of its two halves."""
-    ranks, size = [(1, text.astype("i8"))], 1
-    while size < length:
-        step = min(size, length - size)
-        before = ranks[-1][1]
-        pairs = before[:-step] * (int(before.max()) + 1) + before[step:]
-        ranks.append((size + step, np.unique(pairs, return_inverse=True)[1]))
-        size += step
-    return ranks
-
-
 def _previous_smaller(values: np.ndarray) -> np.ndarray:
     """For each place the nearest one before with a smaller value, or -1.
     Places that haven't found theirs jump to where their candidate points."""
@@ -49,27 +37,30 @@ def _previous_smaller(values: np.ndarray) -> np.ndarray:
     return at
 
 
-def longest_previous(text: np.ndarray, starts: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
+def longest_previous(text: bytes, starts: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
     """For each of starts, the longest beginning (length at most) that it has
-    in common with a start of smaller order. length characters must follow
-    every start."""
-    ranks = _ranks(text, length)
-    suffixes = np.argsort(ranks[-1][1][starts], kind="stable")
+    in common with a start of smaller order. length bytes must follow every
+    start. Suffixes are sorted and compared by eight bytes at a time."""
+    eights = np.ndarray(len(text) + 1, ">u8", text + bytes(8), strides=(1,))
+    # The last eight may reach back into the ones before.
+    steps = [*range(0, length - 8, 8), length - 8]
+    keys = [eights[starts + step].astype("u8") for step in steps]
+    suffixes = np.lexsort(keys[::-1])
     values = order[suffixes]
     before = _previous_smaller(values)
     after = len(values) - 1 - _previous_smaller(values[::-1])[::-1]
     best = np.zeros(len(starts), "i8")
     for other in (before, after):
         mine = np.flatnonzero((other >= 0) & (other < len(values)))
-        a, b = starts[suffixes[mine]], starts[suffixes[other[mine]]]
-        common = np.where(ranks[-1][1][a] == ranks[-1][1][b], length, 0)
-        rest = np.flatnonzero(common == 0)
-        for size, rank in reversed(ranks[:-1]):
-            i, j = a[rest] + common[rest], b[rest] + common[rest]
-            fits = np.maximum(i, j) < len(rank)
-            fits[fits] = rank[i[fits]] == rank[j[fits]]
-            common[rest[fits]] += size
-        best[suffixes[mine]] = np.maximum(best[suffixes[mine]], common)
+        a, b = suffixes[mine], suffixes[other[mine]]
+        common, same = np.full(len(mine), length), np.arange(len(mine))
+        for step, key in zip(steps, keys, strict=True):
+            apart = key[a[same]] ^ key[b[same]]
+            ends = apart != 0
+            # Equal bytes stand before the highest bit that differs.
+            common[same[ends]] = step + sum((apart[ends] < np.uint64(1 << 8 * n)).astype("i8") for n in range(1, 8))
+            same = same[~ends]
+        best[a] = np.maximum(best[a], common)
     return best
 
 
@@ -80,7 +71,7 @@ def _earlier_copies(length: int):
         windows = sizes - length + 1
         context = np.repeat(np.arange(len(texts)), windows)
         offset = np.arange(len(context)) - np.repeat(np.cumsum(windows) - windows, windows)
-        found = longest_previous(np.frombuffer(b"".join(texts), "u1"), begins[context] + offset, ids[context], length)
+        found = longest_previous(b"".join(texts), begins[context] + offset, ids[context], length)
         bits = np.where(found >= length, np.uint64(1) << offset.astype("u8"), np.uint64(0))
         return np.bitwise_or.reduceat(bits, np.cumsum(windows) - windows)
 

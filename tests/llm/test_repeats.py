@@ -76,3 +76,12 @@ def test_a_shared_passage_with_many_endings_is_dealt_out(documents, prose, monke
 
 def test_an_empty_table_stays_empty(documents):
     assert remove_copies(documents([])).count() == remove_phrases(documents([])).count() == 0
+
+
+def test_short_common_phrases_are_not_compared(documents, prose):
+    def refuse(texts, anchors, ids):
+        raise AssertionError(texts)
+
+    rows = [(i, f"{prose(i, 12)} as well as the other {prose(i + 999, 12)}") for i in range(60)]
+    got = repeats.without_repeats(documents(rows), suffix_dedup.BYTES, 50, refuse).collect()
+    assert sorted((r.id, bytes(r.kept)) for r in got) == [(i, text.encode()) for i, text in rows]
