@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.operators import envelope
+from jobtide.operators.ingest import TOPIC_ORDER
 from jobtide.operators.messages import utf8_text
 from jobtide.schemas import CURATED_JOBS_SCHEMA, TOPIC_SCHEMA
 from jobtide.session import run_folder
@@ -141,7 +142,7 @@ def accept_requests(requests: DataFrame, run: str) -> DataFrame:
 
 def _publish(accepted: DataFrame, run: str, job_topic: str, search_topic: str) -> str:
     path = f"{run}/topics"
-    publish_files(topic_records(accepted, {"job": job_topic, "search": search_topic}, keep=REQUEST_ORDER), path, REQUEST_ORDER)
+    publish_files(topic_records(accepted, {"job": job_topic, "search": search_topic}, keep=REQUEST_ORDER), path, REQUEST_ORDER, keep=REQUEST_ORDER)
     return path
 
 
@@ -180,12 +181,13 @@ def topic_readback(spark: SparkSession, tables: str, job_topic: str = JOB_TOPIC,
 def api_to_curated_jobs(spark: SparkSession, tables: str, job_topic: str = JOB_TOPIC) -> DataFrame:
     """Accepted job envelopes published to the job topic and loaded from there
     into a new curated jobs table whose history is loaded_jobs. The topic keeps
-    the order in which requests were received."""
+    the order in which requests were received, and rejected records name theirs."""
     run = run_folder(spark, "api-jobs")
     accepted = accept_requests(_requests(spark, tables), run).where(F.col("record_type") == F.lit("job"))
     topics = _publish(accepted, run, job_topic, SEARCH_TOPIC)
     target = LoadTarget(f"{run}/jobs", f"{run}/job-rejects", history=read_table(spark, tables, "loaded_jobs"))
     ensure_table(spark, target.curated_path, CURATED_JOBS_SCHEMA, "scrape_date")
     if children(spark, topics):
-        run_loads(spark, [LoadSpec(read_published(spark, topics, job_topic), JOB, target, f"{run}/checkpoint")])
+        stream = read_published(spark, topics, job_topic, accepted.select(*REQUEST_ORDER).schema)
+        run_loads(spark, [LoadSpec(stream, JOB, target, f"{run}/checkpoint", order=[*TOPIC_ORDER, *REQUEST_ORDER])])
     return read_curated(spark, target.curated_path, CURATED_JOBS_SCHEMA)
