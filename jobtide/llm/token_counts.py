@@ -40,7 +40,7 @@ REMEMBERED = 300_000
 BATCH_CHARS = 1 << 20
 
 
-def _byte_letters() -> dict[str, str]:
+def byte_letters() -> dict[str, str]:
     """The letter that stands for each byte in the vocabulary file, mapped to
     the character of that code: visible Latin-1 characters stand for
     themselves, the other bytes take the letters from code 256 on, in order."""
@@ -56,7 +56,7 @@ class PrefixCounter:
 
     def __init__(self, vocabulary: str):
         spec = json.loads(vocabulary)
-        letters = str.maketrans(_byte_letters())
+        letters = str.maketrans(byte_letters())
         self.tokens = {token.translate(letters) for token in spec["model"]["vocab"]}
         self.longest = max(map(len, self.tokens))
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]

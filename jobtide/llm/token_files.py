@@ -10,25 +10,25 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobtide.llm.chunks import ChunkMemo
+from jobtide.llm.piece_ids import PieceIds
 from jobtide.session import run_folder
 from jobtide.sources.tables import read_table
 
 #: Tokens per shard, unless one document has more.
 SHARD_TOKENS = 1 << 21
-#: Documents encoded at a time, in characters.
-BATCH_CHARS = 1 << 20
+#: Documents encoded at a time, in bytes.
+BATCH_BYTES = 1 << 23
 #: Bits per entry of the rank table.
 BLOCK = 512
 
@@ -56,7 +56,8 @@ class WaveletMatrix:
             planes[level, : len(packed)] = packed
             words = np.bitwise_count(planes[level].view("u8"))
             ranks[level, 1:] = words.reshape(blocks, BLOCK // 64).sum(1).cumsum()
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            # Places are several times faster than masks where bits are mixed.
+            ids = np.concatenate([ids[np.flatnonzero(~ones)], ids[np.flatnonzero(ones)]])
         return cls(len(ids), bits, planes.tobytes(), ranks.tobytes())
 
     def _ones(self, level: int, end: int) -> int:
@@ -125,25 +126,16 @@ class WaveletMatrix:
             ones = np.unpackbits(self.planes[level], count=self.size).view(bool)
             zeros = self.size - int(self.ranks[level, -1])
             above = np.empty_like(ids)
-            above[~ones] = ids[:zeros]
-            above[ones] = ids[zeros:] | ids.dtype.type(1 << (self.bits - 1 - level))
+            above[np.flatnonzero(~ones)] = ids[:zeros]
+            above[np.flatnonzero(ones)] = ids[zeros:] | ids.dtype.type(1 << (self.bits - 1 - level))
             ids = above
         return ids
 
 
 @cache
-def _encoder(vocabulary: str) -> tuple[ChunkMemo, int]:
-    """Ids of texts as bytes of unsigned 32-bit integers, and bits per id."""
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(chunks: list[str]) -> list[bytes]:
-        return [array("I", x.ids).tobytes() for x in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
-
-    return ChunkMemo(encode), max(tokenizer.get_vocab_size(with_added_tokens=True) - 1, 1).bit_length()
+def _encoder(vocabulary: str) -> PieceIds:
+    """The worker's encoder, which keeps what it has learnt between tasks."""
+    return PieceIds(vocabulary)
 
 
 def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int = 0, id_column: str = "doc_id", text_column: str = "text") -> None:
@@ -176,13 +168,12 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
     )
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, bits = _encoder(vocabulary)
+        encoder = _encoder(vocabulary)
         part, shard, ids, tokens, held = TaskContext.get().partitionId(), 0, [], [], 0
-        end = np.array([end_id], "<u4").tobytes()
 
         def full() -> pa.RecordBatch:
-            matrix = WaveletMatrix.build(np.concatenate(tokens), bits)
-            row = [part, shard, ids, list(map(len, tokens)), matrix.size, bits, matrix.planes.tobytes(), matrix.ranks.tobytes()]
+            matrix = WaveletMatrix.build(np.concatenate(tokens), encoder.bits)
+            row = [part, shard, ids, list(map(len, tokens)), matrix.size, encoder.bits, matrix.planes.tobytes(), matrix.ranks.tobytes()]
             return pa.RecordBatch.from_arrays(
                 [pa.array([x], t) for x, t in zip(row, arrow, strict=True)], names=fields.names
             )
@@ -190,20 +181,20 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
         arrow = None
         for batch in batches:
             arrow = arrow or [pa.int32(), pa.int32(), pa.list_(batch.schema.field("id").type), pa.list_(pa.int64()), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
-            keys, texts, begin = batch.column("id").to_pylist(), batch.column("text").to_pylist(), 0
+            keys, texts, begin = batch.column("id").to_pylist(), batch.column("text"), 0
+            sizes = pc.binary_length(texts).to_numpy().cumsum(dtype="i8")
             while begin < len(texts):
-                stop, chars = begin, 0
-                while stop < len(texts) and chars < BATCH_CHARS:
-                    chars += len(texts[stop])
-                    stop += 1
-                for key, data in zip(keys[begin:stop], memo.values(texts[begin:stop]), strict=True):
-                    found = np.frombuffer(data + end, "<u4").astype("u4" if bits > 16 else "u2")
-                    if held and held + len(found) > SHARD_TOKENS:
+                stop = int(np.searchsorted(sizes, (sizes[begin - 1] if begin else 0) + BATCH_BYTES)) + 1
+                found, begins = encoder.encode(texts[begin:stop])
+                ended = np.insert(found, begins[1:], end_id)
+                begins = begins + np.arange(len(begins))
+                for key, a, b in zip(keys[begin:stop], begins[:-1].tolist(), begins[1:].tolist(), strict=True):
+                    if held and held + b - a > SHARD_TOKENS:
                         yield full()
                         shard, ids, tokens, held = shard + 1, [], [], 0
                     ids.append(key)
-                    tokens.append(found)
-                    held += len(found)
+                    tokens.append(ended[a:b])
+                    held += b - a
                 begin = stop
         if held:
             yield full()

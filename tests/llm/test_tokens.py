@@ -3,9 +3,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from jobtide.llm.piece_ids import PieceIds
 from jobtide.llm.token_counts import PrefixCounter, characters_within, prefix_token_counts, tokens_before
 from jobtide.llm.token_files import WaveletMatrix, count_token, read_token_files, write_token_files
 from jobtide.session import run_folder
@@ -56,6 +58,26 @@ def test_wavelet_matrix_answers_like_the_sequence():
             matrix.select(41, 0)
 
 
+def test_pieces_have_the_library_s_ids(vocabulary):
+    """Made-up mixtures of letters, signs, white space of all kinds and special strings."""
+    tokenizer, pieces, draw = Tokenizer.from_str(vocabulary), PieceIds(vocabulary), random.Random(5)
+    parts = [*"aT's1.!-_\n\t \x1c\x00é×÷»Жά中😀’¼\u0301\u00a0\u0085\u2003\u2028\u3000\u200b", "re", "  ", "\r\n", "<|endoftext|>", "<|", "|>", "endoftext"]
+    texts = ["".join(draw.choice(parts) for _ in range(draw.randint(0, 14))) for _ in range(20_000)]
+    for some in (texts, texts[:9], ["", ""], []):
+        ids, ends = pieces.encode(pa.array(some, pa.string()))
+        expected = [x.ids for x in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == expected
+
+
+def test_a_word_is_encoded_once_whatever_follows_it(vocabulary):
+    pieces, asked = PieceIds(vocabulary), []
+    encode = pieces._encode
+    pieces._encode = lambda new: asked.extend(new) or encode(new)
+    for text in ("a river, a river. é river!", "é river? a river\na river"):
+        pieces.encode(pa.array([text]))
+    assert sorted(asked) == sorted(set(asked)) and asked.count(b" river") == 1 and not any(b"river" in x and x != b" river" for x in asked)
+
+
 def test_token_files_give_back_what_was_written(spark, documents, vocabulary):
     tokenizer, path = Tokenizer.from_str(vocabulary), run_folder(spark, "test")
     write_token_files(documents([*enumerate(TEXTS), (3, TEXTS[3])]), path, vocabulary)
