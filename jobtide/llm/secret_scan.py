@@ -70,41 +70,45 @@ def _score(value: Column) -> Column:
     errors, of the three tests summed up. Steps bind what later ones use more
     than once."""
 
-    alphabet = F.lit(ALPHABETS[-1])
-    for letters in reversed(ALPHABETS):
-        alphabet = F.when(F.translate(value, letters, "") == "", F.lit(letters)).otherwise(alphabet)
-
-    def total(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
-
-    def tests(s: Column) -> Column:
-        codes, k = s["codes"], F.char_length(s["alphabet"]).cast("double")
-        n = F.size(codes).cast("double")
-        without = lambda v: F.octet_length(F.replace(value, F.substr(s["alphabet"], v, F.lit(1)), F.lit("")))
-        seen = F.transform(F.sequence(F.lit(1), F.char_length(s["alphabet"])), lambda v: F.octet_length(value) - without(v))
-        chi = total(F.transform(seen, lambda c: c.cast("double") * c)) * k / n - n
+    def written(letters: str) -> Column:
+        """The alphabet, and the string with 0 for its lower half and 1 for the upper."""
+        half = len(letters) // 2
+        return F.struct(F.lit(letters).alias("alphabet"), F.translate(value, letters, "0" * half + "1" * half).alias("halves"))
+
+    narrowest = written(ALPHABETS[-1])
+    for letters in reversed(ALPHABETS[:-1]):
+        others = "[^" + letters.replace("-", r"\-") + "]"
+        narrowest = F.when(~value.rlike(others), written(letters)).otherwise(narrowest)
+    total = lambda values, of: F.aggregate(values, F.lit(0.0), lambda a, x: a + of(x))
+    fewer = lambda text, part, left: F.octet_length(text) - F.octet_length(F.replace(text, part, F.lit(left)))
+    place = lambda s, c: F.call_function("instr", s["alphabet"], c)
+
+    def counted(s: Column) -> Column:
+        letters = F.transform(F.array_distinct(F.split(value, "")), lambda c: F.struct(fewer(value, c, "").cast("double").alias("n"), place(s, c).alias("at")))
+        return let(letters, lambda found: let(F.transform(F.split(value, ""), lambda c: place(s, c)), lambda codes: tests(s, found, codes)))
+
+    def tests(s: Column, found: Column, codes: Column) -> Column:
+        k, n = F.char_length(s["alphabet"]).cast("double"), F.size(codes).cast("double")
+        chi = total(found, lambda c: c["n"] * c["n"]) * k / n - n
         even = (F.cbrt(chi / (k - 1)) - (1 - 2 / (9 * (k - 1)))) / F.sqrt(2 / (9 * (k - 1)))
-        ups = F.size(F.filter(codes, lambda x: x > k / 2)).cast("double")
-        turns = F.size(F.filter(codes, lambda x, i: (i > 0) & ((x > k / 2) != (F.get(codes, i - 1) > k / 2))))
+        ups = fewer(s["halves"], F.lit("1"), "").cast("double")
+        turns = fewer(s["halves"], F.lit("01"), "0") + fewer(s["halves"], F.lit("10"), "1")
         expected = 2 * ups * (n - ups) / n
         spread = expected * (expected - 1) / (n - 1)
         runs = F.when(spread > 0, (turns - expected) / F.sqrt(spread)).otherwise(F.sqrt(n))
-        mean = total(F.transform(codes, lambda x: x.cast("double"))) / n
-        return let(
-            mean,
-            lambda m: let(
-                F.struct(
-                    total(F.transform(codes, lambda x: (x - m) * (x - m))).alias("all"),
-                    total(F.transform(codes, lambda x, i: F.coalesce((x - m) * (F.get(codes, i + 1) - m), F.lit(0.0)))).alias("next"),
-                ),
-                lambda v: F.pow(F.greatest(even, F.lit(0.0)), 2)
-                + F.pow(runs, 2)
-                + F.when(v["all"] > 0, F.pow(v["next"] / v["all"], 2) * n).otherwise(n),
-            ),
-        )
-
-    codes = lambda a: F.transform(F.split(value, ""), lambda c: F.call_function("instr", a, c))
-    return let(let(alphabet, lambda a: F.struct(a.alias("alphabet"), F.filter(codes(a), lambda c: c > 0).alias("codes"))), tests)
+        pairs = F.transform(codes, lambda x, i: x * F.coalesce(F.get(codes, i + 1), F.lit(0)))
+        sums = F.struct(total(found, lambda c: c["n"] * c["at"]).alias("one"), total(pairs, lambda x: x).alias("next"))
+
+        def serial(v: Column) -> Column:
+            mean = v["one"] / n
+            apart = total(found, lambda c: c["n"] * (c["at"] - mean) * (c["at"] - mean))
+            ends = codes[0] + F.get(codes, F.size(codes) - 1)
+            following = v["next"] - mean * (2 * v["one"] - ends) + (n - 1) * mean * mean
+            return F.when(F.size(found) > 1, F.pow(following / apart, 2) * n).otherwise(n)
+
+        return F.pow(F.greatest(even, F.lit(0.0)), 2) + F.pow(runs, 2) + let(sums, serial)
+
+    return let(narrowest, counted)
 
 
 def _length_class(size: Column) -> Column:
@@ -117,7 +121,7 @@ def _ordinary(texts: DataFrame) -> dict[int, tuple[float, float]]:
     All letters of all texts count once, but for long strings, which are what is
     held against it: each text is cut into pieces of every length in turn."""
     sizes = [int(2 ** (c / 2)) for c in LENGTHS]
-    letters = F.regexp_replace("text", f"[{LETTERS}]{{24,}}|[^{LETTERS}]+", "")
+    letters = F.regexp_replace("text", f"{LONG}|[^{LETTERS}]+", "")
     rounds = texts.select(F.explode(F.regexp_extract_all(letters, F.lit(f".{{1,{sum(sizes)}}}"), F.lit(0))).alias("t"))
     pieces = rounds.select(F.explode(F.array(*[F.substring("t", sum(sizes[:i]) + 1, size) for i, size in enumerate(sizes)])).alias("piece"))
     pieces = pieces.where(F.char_length("piece") >= sizes[0])
